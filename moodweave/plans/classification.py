@@ -188,12 +188,3 @@ UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
                  sum(f1 * support) / sum(support), sum(support) FROM f
 """
-
-
-def archive_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out reports of the forest and the network on the saved feature table."""
-    _, fpred = forest_predictions(spark, data_dir)
-    _, npred = network_predictions(spark, data_dir)
-    rf = models.classification_report(fpred).select(F.lit("random_forest").alias("model"), "*")
-    nn = models.classification_report(npred).select(F.lit("neural_network").alias("model"), "*")
-    return rf.unionByName(nn)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodweave.operators import cleaning as clean
 from moodweave.operators import stats
 from moodweave.operators.windows import rolling_quantiles as rolling_quantile_op
-from moodweave.plans.sql import VALID_CTE
+from moodweave.plans.sql import STUDY_VARIABLES, VALID_CTE, sql_name
 from moodweave.sources.readings import load_valid, read_catalog
 
 
@@ -85,6 +85,14 @@ def one_hot_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.one_hot(valid, names)
 
 
+ONE_HOT_VARIABLES_SQL = f"""
+WITH {VALID_CTE}
+SELECT seq, id, time, value, """ + ", ".join(
+    f"variable = '{v}' AS variable_{sql_name(v)}" for v in sorted(STUDY_VARIABLES)) + """
+FROM valid
+"""
+
+
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null values filled with the mean of their ten nearest readings."""
     valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)

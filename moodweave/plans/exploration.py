@@ -13,7 +13,7 @@ from moodweave.functions.classes import APP_TOKEN, column_safe_name
 from moodweave.functions.calendar import DAY_NAMES, day_of_week
 from moodweave.operators import profile as prof
 from moodweave.operators import stats
-from moodweave.plans.sql import MOOD_CTE, VALID_CTE
+from moodweave.plans.sql import MOOD_CTE, STUDY_MEASURED, VALID_CTE, sql_list, sql_name
 from moodweave.sources.readings import load_valid, load_variable, read_catalog
 
 # Daily means of these variables are set beside daily mean mood.
@@ -376,6 +376,14 @@ def pivot_variables(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("id", "time", *names)
 
 
+PIVOT_VARIABLES_SQL = f"""
+WITH {VALID_CTE}
+SELECT id, time, """ + ", ".join(
+    f"avg(value) FILTER (WHERE variable = '{v}') AS {sql_name(v)}" for v in STUDY_MEASURED) + f"""
+FROM valid WHERE variable IN ({sql_list(STUDY_MEASURED)}) GROUP BY id, time
+"""
+
+
 def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each pair of measured variables aligned on subject and exact time."""
     valid = load_valid(spark, data_dir)
@@ -386,6 +394,60 @@ def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(wide, variables, with_pairs=True)
 
 
+VARIABLE_CORRELATION_SQL = f"""
+WITH {VALID_CTE},
+k AS (SELECT id, time, variable, avg(value) AS v FROM valid
+      WHERE value IS NOT NULL AND variable IN ({sql_list(STUDY_MEASURED)}) GROUP BY 1, 2, 3),
+present AS (SELECT DISTINCT variable FROM valid WHERE variable IN ({sql_list(STUDY_MEASURED)})),
+pairs AS (SELECT x.variable AS a, y.variable AS b FROM present x, present y WHERE x.variable < y.variable),
+j AS (SELECT x.variable AS a, y.variable AS b, x.v AS xv, y.v AS yv
+      FROM k x JOIN k y ON x.id = y.id AND x.time = y.time AND x.variable < y.variable)
+SELECT p.a, p.b, count(j.xv) AS pairs,
+       CASE WHEN count(j.xv) >= 2 AND var_pop(j.xv) > 0 AND var_pop(j.yv) > 0 THEN corr(j.xv, j.yv) END AS corr
+FROM pairs p LEFT JOIN j ON p.a = j.a AND p.b = j.b GROUP BY 1, 2
+"""
+
+USAGE_CORRELATION_SQL = f"""
+WITH {VALID_CTE},
+days AS (SELECT CAST(time AS DATE) AS date, coalesce(avg(value), 0.0) AS mood FROM valid
+         WHERE variable = 'mood' GROUP BY 1),
+cats AS (SELECT DISTINCT replace(variable, 'appCat.', '') AS c FROM valid WHERE contains(variable, 'appCat')),
+use AS (SELECT CAST(time AS DATE) AS date, replace(variable, 'appCat.', '') AS c, sum(value) AS u
+        FROM valid WHERE contains(variable, 'appCat') GROUP BY 1, 2),
+long AS (SELECT d.date, c.c AS col, coalesce(u.u, 0.0) AS v
+         FROM days d CROSS JOIN cats c LEFT JOIN use u ON u.date = d.date AND u.c = c.c
+         UNION ALL SELECT date, 'mood', mood FROM days)
+SELECT x.col AS a, y.col AS b,
+       CASE WHEN count(*) >= 2 AND var_pop(x.v) > 0 AND var_pop(y.v) > 0 THEN corr(x.v, y.v) END AS corr
+FROM long x JOIN long y ON x.date = y.date AND x.col < y.col GROUP BY 1, 2
+"""
+
+DISTRIBUTION_PROFILE_SQL = f"""
+WITH {VALID_CTE},
+st AS (SELECT variable, count(value) AS n, count(DISTINCT value) AS nd, min(value) AS mn, max(value) AS mx,
+              avg(value) AS mu FROM valid WHERE value IS NOT NULL GROUP BY variable),
+mom AS (SELECT v.variable, avg(pow(v.value - s.mu, 2)) AS m2, avg(pow(v.value - s.mu, 3)) AS m3
+        FROM valid v JOIN st s USING (variable) WHERE v.value IS NOT NULL GROUP BY 1),
+plan AS (SELECT s.*, CASE WHEN n < 3 THEN NULL WHEN m.m2 = 0 THEN 0.0
+                     ELSE sqrt(n * (n - 1)) / (n - 2) * m.m3 / pow(m.m2, 1.5) END AS skewness,
+                CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi
+         FROM st s JOIN mom m USING (variable) WHERE s.nd > 10),
+grid AS (SELECT p.variable, CAST(b.bin AS INTEGER) AS bin, p.lo + (b.bin - 1) * (p.hi - p.lo) / 20 AS low,
+                p.lo + b.bin * (p.hi - p.lo) / 20 AS high, p.skewness
+         FROM plan p, range(1, 21) b(bin)),
+cnt AS (SELECT v.variable, CAST(least(floor((v.value - p.lo) * 20 / (p.hi - p.lo)) + 1, 20) AS INTEGER) AS bin,
+               count(*) AS c
+        FROM valid v JOIN plan p USING (variable) WHERE v.value IS NOT NULL GROUP BY 1, 2)
+SELECT g.variable, 'bin' AS kind, g.bin, g.low, g.high, CAST(NULL AS DOUBLE) AS value,
+       coalesce(c.c, 0) AS count, g.skewness
+FROM grid g LEFT JOIN cnt c USING (variable, bin)
+UNION ALL
+SELECT variable, 'value', CAST(NULL AS INTEGER), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), value, count(*),
+       CAST(NULL AS DOUBLE)
+FROM valid WHERE value IS NOT NULL AND variable IN (SELECT variable FROM st WHERE nd <= 10) GROUP BY variable, value
+"""
+
+
 __all__ = [
     "daily_mean", "weekday_mean", "weekly_mean", "hourly_mean", "family_totals",
     "daily_family_sums", "top_subjects", "top_subject_series", "histogram", "kde_curve",

@@ -84,6 +84,26 @@ def dataset_overview_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview_lines(dataset_summary(spark, data_dir))
 
 
+DATASET_OVERVIEW_LINES_SQL = f"""
+WITH s AS ({DATASET_SUMMARY_SQL}),
+t AS (SELECT *,
+        CASE WHEN epoch_us(time_start) % 1000000 = 0 THEN strftime(time_start, '%Y-%m-%d %H:%M:%S')
+             ELSE strftime(time_start, '%Y-%m-%d %H:%M:%S.%f') END AS t0,
+        CASE WHEN epoch_us(time_end) % 1000000 = 0 THEN strftime(time_end, '%Y-%m-%d %H:%M:%S')
+             ELSE strftime(time_end, '%Y-%m-%d %H:%M:%S.%f') END AS t1 FROM s)
+SELECT * FROM (
+  SELECT 1 AS position, 'Total Records' AS metric, CAST(total_records AS VARCHAR) AS value FROM t
+  UNION ALL SELECT 2, 'Unique Patients', CAST(unique_subjects AS VARCHAR) FROM t
+  UNION ALL SELECT 3, 'Time Range Start', t0 FROM t
+  UNION ALL SELECT 4, 'Time Range End', t1 FROM t
+  UNION ALL SELECT 5, 'Total Variables', CAST(total_variables AS VARCHAR) FROM t
+  UNION ALL SELECT 6, 'Total Missing Values', CAST(missing_values AS VARCHAR) FROM t
+  UNION ALL SELECT 7, 'Missing Percentage', printf('%.1f%%', missing_pct) FROM t
+  UNION ALL SELECT 8, 'Recording Days', CAST(recording_days AS VARCHAR) FROM t
+  UNION ALL SELECT 9, 'Avg Records per Day', printf('%.1f', avg_records_per_day) FROM t)
+"""
+
+
 def variable_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous or categorical per variable, with typed statistics."""
     return prof.variable_stats(load_valid(spark, data_dir))
@@ -187,6 +207,18 @@ FROM valid GROUP BY variable
 """
 
 
+VARIABLE_NULL_COUNTS_SQL = f"""
+WITH {VALID_CTE}
+SELECT variable, count(*) AS rows, count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM valid GROUP BY variable
+"""
+
+VALID_READINGS_SQL = f"""
+WITH {VALID_CTE}
+SELECT seq, id, time, variable, value FROM valid
+"""
+
+
 def missing_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null values per subject."""
     return prof.missing_by_subject(load_valid(spark, data_dir))

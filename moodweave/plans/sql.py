@@ -39,3 +39,25 @@ ordered AS (
          count(*) OVER () AS n
   FROM feature_export
 )"""
+
+# The study's declared variables, as listed in variable_catalog, in catalog
+# order; used to spell out pivoted and one-hot columns in plain SQL.
+STUDY_VARIABLES = [
+    "mood", "circumplex.arousal", "circumplex.valence", "activity", "screen", "call", "sms",
+    "light", "appCat.builtin", "appCat.communication", "appCat.entertainment", "appCat.finance",
+    "appCat.game", "appCat.health", "appCat.office", "appCat.other", "appCat.social",
+    "appCat.travel", "appCat.unknown", "appCat.utilities", "appCat.weather",
+]
+
+# Declared variables without answer levels (measures), in catalog order.
+STUDY_MEASURED = [v for v in STUDY_VARIABLES
+                  if v not in ("mood", "circumplex.arousal", "circumplex.valence", "call", "sms")]
+
+
+def sql_name(variable: str) -> str:
+    """A variable name as a plain column name: lower case, '.' as '_'."""
+    return variable.lower().replace(".", "_")
+
+
+def sql_list(names: list[str]) -> str:
+    return ", ".join(f"'{n}'" for n in names)

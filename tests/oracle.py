@@ -31,7 +31,7 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
@@ -56,13 +56,18 @@ def _close(a, b, rel: float, abs_: float) -> bool:
 
 
 def assert_same(spark_df, sql: str, data_dir: str, key: list[str] | None = None,
-                rel: float = 1e-9, abs_: float = 1e-9, ignore: tuple[str, ...] = ()) -> int:
+                rel: float = 1e-9, abs_: float = 1e-9, ignore: tuple[str, ...] = (),
+                by_name: bool = False) -> int:
     """Assert the Spark result equals DuckDB's, row for row after sorting.
 
-    Returns the number of rows compared.
+    ``by_name`` compares columns by name whatever their order.  Returns the
+    number of rows compared.
     """
-    got = spark_frame(spark_df)
     want = duckdb_frame(sql, data_dir)
+    if by_name:
+        assert sorted(want.columns) == sorted(spark_df.columns)
+        spark_df = spark_df.select(*[f"`{c}`" for c in want.columns])
+    got = spark_frame(spark_df)
     cols = [c for c in spark_df.columns if c not in ignore]
     assert list(want.columns) == list(spark_df.columns), (list(want.columns), spark_df.columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"

@@ -30,3 +30,7 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql, key):
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[x[0].__name__ for x in CASES])
 def test_matches_sql_small(spark, small_dir, query, sql, key):
     assert_same(query(spark, small_dir), sql, small_dir, key, rel=1e-9, abs_=1e-9)
+
+
+def test_one_hot_variables(spark, odd_dir):
+    assert_same(c.one_hot_variables(spark, odd_dir), c.ONE_HOT_VARIABLES_SQL, odd_dir, ["seq"])

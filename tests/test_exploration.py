@@ -36,3 +36,20 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql, key):
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_small(spark, small_dir, query, sql, key):
     assert_same(query(spark, small_dir), sql, small_dir, key, rel=1e-7)
+
+
+MORE = [
+    (q.pivot_variables, q.PIVOT_VARIABLES_SQL, ["id", "time"]),
+    (q.variable_correlation, q.VARIABLE_CORRELATION_SQL, ["a", "b"]),
+    (q.usage_correlation, q.USAGE_CORRELATION_SQL, ["a", "b"]),
+    (q.distribution_profile, q.DISTRIBUTION_PROFILE_SQL, ["variable", "kind", "bin", "value"]),
+]
+
+
+@pytest.mark.parametrize("query,sql,key", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["odd", "sf0.001"])
+def test_wide_and_pair_tables(spark, which, query, sql, key):
+    from tests.conftest import study_dir
+    d = study_dir(which)
+    # The odd copy stores its catalog rows shuffled, which reorders pivoted columns.
+    assert_same(query(spark, d), sql, d, key, rel=1e-7, abs_=1e-9, by_name=True)

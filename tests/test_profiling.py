@@ -28,3 +28,21 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql, key):
 @pytest.mark.parametrize("query,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_small(spark, small_dir, query, sql, key):
     assert_same(query(spark, small_dir), sql, small_dir, key)
+
+
+def test_overview_lines_and_null_counts(spark, odd_dir):
+    assert_same(q.dataset_overview_lines(spark, odd_dir), q.DATASET_OVERVIEW_LINES_SQL, odd_dir, ["position"])
+    from moodweave.operators.profile import variable_null_counts
+    from moodweave.sources.readings import load_valid
+    assert_same(variable_null_counts(load_valid(spark, odd_dir)), q.VARIABLE_NULL_COUNTS_SQL, odd_dir, ["variable"])
+    assert_same(load_valid(spark, odd_dir), q.VALID_READINGS_SQL, odd_dir, ["seq"])
+
+
+def test_formatted_statistics(spark, odd_dir):
+    rows = {r["variable"]: r for r in q.variable_statistics_formatted(spark, odd_dir).collect()}
+    mood = rows["mood"]
+    assert mood["type"] == "Categorical" and mood["min"] == "-" and mood["most_frequent"].endswith(".0")
+    screen = rows["screen"]
+    assert screen["type"] == "Continuous" and screen["most_frequent"] == "-"
+    assert len(screen["mean"].split(".")[1]) == 2
+    float(screen["min"]), float(screen["max"])
