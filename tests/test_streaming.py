@@ -93,3 +93,12 @@ def test_rolling_mood_corrects_late_rows(spark, odd_dir, staged):
     rolling.rolling_mood(spark, folder, f"{work}/out", f"{work}/ck", max_files_per_trigger=1)
     got = rolling.read_rolling_mood(spark, f"{work}/out")
     _same(got, features.rolling_mood_stats(spark, odd_dir), ["seq"])
+
+
+def test_bucket_count_follows_source_rows():
+    from moodweave.streaming.rolling import MAX_BUCKETS, ROWS_PER_BUCKET, buckets_for_rows
+    assert buckets_for_rows(0) == 1
+    assert buckets_for_rows(ROWS_PER_BUCKET) == 1
+    assert buckets_for_rows(ROWS_PER_BUCKET + 1) == 2
+    assert buckets_for_rows(5 * ROWS_PER_BUCKET) == 8
+    assert buckets_for_rows(10 ** 18) == MAX_BUCKETS
