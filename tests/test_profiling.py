@@ -46,3 +46,17 @@ def test_formatted_statistics(spark, odd_dir):
     assert screen["type"] == "Continuous" and screen["most_frequent"] == "-"
     assert len(screen["mean"].split(".")[1]) == 2
     float(screen["min"]), float(screen["max"])
+
+
+def test_missing_statistics_print_as_dash(spark):
+    from moodweave.plans.profiling import format_statistics
+    rows = [("mood", "Categorical", 3, 0.0, None, None, None, None, None, 2, 7.0),
+            ("screen", "Continuous", 4, 25.0, 1.5, 9.0, 4.25, 3.0, 1.125, 4, None)]
+    stats = spark.createDataFrame(rows, "variable string, type string, records long, missing_pct double, "
+                                        "min double, max double, mean double, median double, std double, "
+                                        "unique_values long, most_frequent double")
+    got = {r["variable"]: r.asDict() for r in format_statistics(stats).collect()}
+    assert [got["mood"][c] for c in ("min", "max", "mean", "median", "std_dev", "most_frequent")] == \
+        ["-", "-", "-", "-", "-", "7.0"]
+    assert [got["screen"][c] for c in ("missing_pct", "mean", "median", "std_dev", "most_frequent")] == \
+        ["25.0", "4.25", "3.00", "1.13", "-"]
