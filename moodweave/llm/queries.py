@@ -13,6 +13,8 @@ from moodweave.llm.common import is_held_out, read_table
 from moodweave.llm.decontamination import contamination
 from moodweave.llm.packing import pack, token_pieces
 from moodweave.llm.pseudonyms import pseudonymise
+from moodweave.llm.similar_texts import similar_texts
+from moodweave.llm.similar_vectors import similar_vectors
 from moodweave.llm.token_counts import token_counts, word_end_pieces
 from moodweave.llm.toxicity import toxicity
 
@@ -81,3 +83,14 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = main_text.main_text(pages, main_text.learn(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near duplicates of every embedding among those of its label."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents that share nine tenths of their three-word shingles with a neighbour."""
+    found = similar_texts(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    return found.select("doc_id", "n_shingles", "component_id")
