@@ -39,6 +39,8 @@ BLOCK = 2_048
 #: The shingle frequencies are counted in this many cells (a power of two), whatever the input.
 CELLS = 1 << 20
 SEGMENT = 1 << 14
+#: A set's profile counts its shingles in this many bytes; two profiles bound what the sets share.
+PROFILE = 128
 
 
 class Threshold:
@@ -73,10 +75,16 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles) & np.uint64(CELLS - 1)).astype(np.int64)
 
 
+def profile(shingles: np.ndarray) -> bytes | None:
+    """How many shingles fall in each part of the hash range; null if a part has too many for a byte."""
+    counts = np.bincount(_cells(shingles) % PROFILE, minlength=PROFILE)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, mark, n, set (its hash; null if empty) and shingles of each row ``(doc_id, mark, text)``.
+    """doc_id, mark, n, set (its hash; null if empty), profile and shingles of each row ``(doc_id, mark, text)``.
 
-    Copies within a partition have null shingles after the first.
+    Copies within a partition have null profiles and shingles after the first.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -85,21 +93,24 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
 
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, data = [], [], []
+            sizes, keys, data, profiles = [], [], [], []
             for text in batch["text"].to_pylist():
                 s = shingle_set(text, width)
                 d = packed(s)
                 key = xxh3_64_intdigest(d) - (1 << 63) if len(s) else None
                 sizes.append(len(s))
                 keys.append(key)
-                data.append(None if key in seen or key is None else d)
+                new = key is not None and key not in seen
+                data.append(d if new else None)
+                profiles.append(profile(s) if new else None)
                 seen.add(key)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["mark"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
-                 pa.array(data, pa.binary())], ["doc_id", "mark", "n", "set", "shingles"])
+                 pa.array(profiles, pa.binary()), pa.array(data, pa.binary())],
+                ["doc_id", "mark", "n", "set", "profile", "shingles"])
 
     return docs.select("doc_id", "mark", "text").mapInArrow(
-        made, f"doc_id {kind}, mark long, n long, set long, shingles binary")
+        made, f"doc_id {kind}, mark long, n long, set long, profile binary, shingles binary")
 
 
 def shingle_frequencies(sets: DataFrame) -> np.ndarray:
@@ -203,7 +214,7 @@ def _scan(entries: DataFrame, threshold: Threshold) -> DataFrame:
 
 
 def _only(sets: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set, n, shingles) of the ``wanted`` sets, each once.
+    """(set, shingles), each once, of the ``wanted`` sets and a few others.
 
     A bit table of fixed size leaves most others out before anything is moved.
     """
@@ -220,13 +231,18 @@ def _only(sets: DataFrame, wanted: DataFrame) -> DataFrame:
         p = places.to_numpy().astype(np.int64)
         return pa.array((shared.value[p // 32] >> (p % 32).astype(np.uint32)) & 1 == 1)
 
-    kept = sets.where(maybe(place)).select("set", "n", "shingles")
-    return kept.join(wanted.select("set").distinct(), "set", "left_semi").groupBy("set").agg(
-        F.first("n").alias("n"), F.first("shingles").alias("shingles"))
+    return sets.where(maybe(place)).groupBy("set").agg(F.first("shingles").alias("shingles"))
 
 
 def _compare_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
+    """The pairs (a, b) whose sets are similar: first by their profiles, then by all shingles."""
+
+    @F.arrow_udf("boolean")
+    def likely(a: pa.Array, b: pa.Array, m: pa.Array, n: pa.Array) -> pa.Array:
+        known = np.array([x is not None and y is not None for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], bool)
+        x, y = (np.frombuffer(b"".join(v or bytes(PROFILE) for v in c.to_pylist()), np.uint8).reshape(-1, PROFILE) for c in (a, b))
+        most = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        return pa.array(~known | threshold.similar(most, m.to_numpy(), n.to_numpy()))
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -237,10 +253,16 @@ def _compare_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> D
             out.append(bool(threshold.similar(int((both[1:] == both[:-1]).sum()), len(x), len(y))))
         return pa.array(out, pa.bool_())
 
-    data = stored(_only(sets, pairs.select(F.explode(F.array("a", "b")).alias("set"))), "compared-sets")
-    left = data.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    right = data.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(similar("x", "y")).select("a", "b")
+    def both_sides(pairs: DataFrame, data: DataFrame) -> DataFrame:
+        for side in ("a", "b"):
+            pairs = pairs.join(data.select(F.col("set").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in data.columns if c != "set")), side)
+        return pairs
+
+    profiles = sets.groupBy("set").agg(F.first("n").alias("n"), F.first("profile").alias("profile"))
+    near = both_sides(pairs, profiles).where(likely("profile_a", "profile_b", "n_a", "n_b")).select("a", "b")
+    near = stored(near, "likely-pairs")
+    data = _only(sets, near.select(F.explode(F.array("a", "b")).alias("set")))
+    return both_sides(near, data).where(similar("shingles_a", "shingles_b")).select("a", "b")
 
 
 def linked_within(keys: list[int], shingles: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
