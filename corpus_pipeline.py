@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodweave.llm.common import read_table, stored
 from moodweave.llm.decontamination import contamination
-from moodweave.llm.packing import pack, token_pieces
+from moodweave.llm.packing import pack_texts
 from moodweave.llm.pseudonyms import pseudonymise
 from moodweave.llm.queries import TOXIC_FROM, pseudonym_key, tokenizer_path
 from moodweave.llm.similar_texts import drop_similar
@@ -45,7 +45,7 @@ def hide_personal_values(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and their places in the sequences."""
-    return pack(token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1))
+    return pack_texts(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
 
 
 STAGES = [

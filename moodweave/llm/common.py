@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodweave.session import join_path, scratch_path
 
 
+#: Rows that go to Python at once; whole texts are long, and Spark's own 10,000 of them fill the memory of a small executor.
+ARROW_ROWS = 500
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder; the session then sends texts to Python in batches of ``ARROW_ROWS``."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
@@ -38,13 +47,26 @@ def bytes_table(keep: str) -> bytes:
                  for b in (c + 32 if 65 <= c <= 90 else c for c in range(256)))
 
 
+def values(column: pa.Array, rows: int = 500) -> Iterator:
+    """The Python values of a column, of which only a few rows are held at a time."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, which bound what a task holds at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 class WordCache(dict):
     """Remembers ``compute(word)`` per word and starts anew beyond ``limit`` words."""
 
-    def __init__(self, compute, limit: int = 400_000):
+    def __init__(self, compute, limit: int = 100_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.llm.common import LETTERS, bytes_table
+from moodweave.llm.common import LETTERS, bytes_table, values
 
 #: Consecutive words that make a match; a shorter benchmark text has to occur whole.
 WINDOW = 10
 #: Words of benchmark texts that are searched at once; more are searched in blocks of this size.
 BLOCK_WORDS = 2_000_000
 #: Words of documents in a suffix array.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 500_000
 
 _TABLE = bytes_table(LETTERS + "0123456789")
 
@@ -173,7 +173,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, o
                                                  ("length", pa.int64())]))])
         for texts in parts:
             out, rows, size = [], [], 0
-            for t in texts.to_pylist():
+            for t in values(texts):
                 rows.append(words_of(t))
                 size += len(rows[-1]) + 1
                 if size > SHARD_WORDS:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodweave.llm.common import LETTERS, bytes_table, stored
+from moodweave.llm.common import LETTERS, bytes_table, slices, stored, values
 
 #: Documents of each language that the trigrams are counted in, at most.
 MAX_ROWS_PER_LANGUAGE = 2_000
@@ -74,7 +74,7 @@ class LanguageModel:
 class KnownWords:
     """The log-likelihoods of recent words, at most ``limit`` of them and those of one block."""
 
-    def __init__(self, model: LanguageModel, limit: int = 300_000):
+    def __init__(self, model: LanguageModel, limit: int = 100_000):
         self.model, self.limit = model, limit
         self.place: dict[bytes, int] = {}
         self.logs = np.empty((0, len(model.languages)))
@@ -127,7 +127,7 @@ def mixtures(logs: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found: Counter = Counter()
         for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
             for word, n in Counter(words_of(text)).items():
@@ -185,7 +185,7 @@ def identify(docs: DataFrame, model: LanguageModel, output: str = "languages") -
 
         for texts in parts:
             out, rows, size = [], [], 0
-            for t in texts.to_pylist():
+            for t in values(texts):
                 rows.append(words_of(t) if t and m.languages and any(map(str.isalpha, t)) else [])
                 size += len(rows[-1])
                 if size > BLOCK_WORDS:

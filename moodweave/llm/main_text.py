@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.llm.common import slices, values
+
 #: Pages that the weights are counted on, at most.
 MAX_PAGES = 2_000
 #: Features that a model keeps: the most frequent ones.
@@ -185,7 +187,7 @@ class ContentModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found: dict[str, list[int]] = {}
         for k, source in enumerate(batch["html"].to_pylist()):
             page = Page(source)
@@ -227,6 +229,6 @@ def main_text(pages: DataFrame, model: ContentModel, output: str = "text") -> Da
         m = object.__new__(ContentModel)
         vars(m).update(shared.value)
         for sources in parts:
-            yield pa.array([m.text(s) for s in sources.to_pylist()], pa.string())
+            yield pa.array([m.text(s) for s in values(sources)], pa.string())
 
     return pages.withColumn(output, extracted("html"))

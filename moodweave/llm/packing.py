@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from moodweave.llm.common import slices
+
 #: Tokens of a window.
 WINDOW = 2048
 #: The coarse part of a rest is a multiple of this; what is left balances the windows.
@@ -118,19 +120,17 @@ def cuts(n: int, window: int = WINDOW) -> list[int]:
     return [window] * full + [x for x in (rest - fine, fine) if x]
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
-    """The pieces of each document's tokens, which end with ``end_id``.
+PIECE_COLUMNS = "start long, length long, ids binary, doc_tokens long"
 
-    Returns doc_id, start (tokens before the piece), length, ids (the piece's
-    token ids as little-endian unsigned 32-bit numbers) and doc_tokens.  Null
-    texts count as empty; rows that share an id stay separate documents.
-    """
+
+def _cutter(docs: DataFrame, tokenizer_file: str, end_id: int, window: int) -> Callable:
+    """Turns batches of (doc_id, text) into batches of pieces."""
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ByteTokenizer(shared.value)
-        for batch in batches:
+        for batch in slices(batches, 500):
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = np.append(tokenizer(text or ""), np.uint32(end_id)).astype("<u4")
@@ -144,9 +144,43 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int
                 [pa.array(c, t) for c, t in zip(rows, (batch["doc_id"].type, pa.int64(), pa.int64(), pa.binary(), pa.int64()),
                                                 strict=True)], ["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long")
+    return cut
+
+
+def _placer(window: int) -> Callable:
+    """Adds sequence_id and offset to batches with a column length."""
+
+    def packed(waiting: list[pa.RecordBatch], first: int) -> tuple[pa.Table, int]:
+        table = pa.Table.from_batches(waiting)
+        length = table["length"].to_numpy()
+        found = np.empty(len(length), np.int64)
+        full = length == window
+        found[full] = np.arange(full.sum())
+        if not full.all():
+            found[~full] = full.sum() + windows_of(length[~full], window)
+        order = np.argsort(found, kind="stable")
+        before = np.cumsum(length[order]) - length[order]
+        starts = np.r_[True, np.diff(found[order]) > 0]
+        offset = np.empty(len(length), np.int64)
+        offset[order] = before - np.maximum.accumulate(np.where(starts, before, 0))
+        table = table.append_column("sequence_id", pa.array(found + first)).append_column("offset", pa.array(offset))
+        return table, first + int(found.max()) + 1
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+        waiting: list[pa.RecordBatch] = []
+        rows = 0
+        for batch in slices(batches):
+            if rows + batch.num_rows > CHUNK:
+                table, first = packed(waiting, first)
+                yield from table.to_batches(max_chunksize=500)
+                waiting, rows = [], 0
+            waiting.append(batch)
+            rows += batch.num_rows
+        if rows:
+            yield from packed(waiting, first)[0].to_batches(max_chunksize=500)
+
+    return place
 
 
 def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -156,40 +190,19 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     carried along, former columns of the two new names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
+    return pieces.mapInArrow(_placer(window), T.StructType([
+        *pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 40
-        waiting: list[pa.RecordBatch] = []
 
-        def packed() -> Iterator[pa.RecordBatch]:
-            nonlocal first
-            table = pa.Table.from_batches(waiting)
-            length = table["length"].to_numpy()
-            found = np.empty(len(length), np.int64)
-            full = length == window
-            found[full] = np.arange(full.sum())
-            if not full.all():
-                found[~full] = full.sum() + windows_of(length[~full], window)
-            order = np.argsort(found, kind="stable")
-            before = np.cumsum(length[order]) - length[order]
-            starts = np.r_[True, np.diff(found[order]) > 0]
-            offset = np.empty(len(length), np.int64)
-            offset[order] = before - np.maximum.accumulate(np.where(starts, before, 0))
-            table = table.append_column("sequence_id", pa.array(found + first)).append_column("offset", pa.array(offset))
-            first += int(found.max()) + 1
-            yield from table.to_batches(max_chunksize=CHUNK)
+def pack_texts(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
+    """The pieces of each document's tokens, which end with ``end_id``, and their places.
 
-        rows = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                part = batch.slice(at, CHUNK)
-                if rows + part.num_rows > CHUNK:
-                    yield from packed()
-                    waiting, rows = [], 0
-                waiting.append(part)
-                rows += part.num_rows
-        if rows:
-            yield from packed()
-
-    return pieces.mapInArrow(place, T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
-                                                  T.StructField("offset", T.LongType())]))
+    Returns doc_id, start (tokens before the piece), length, ids (the piece's
+    token ids as little-endian unsigned 32-bit numbers), doc_tokens,
+    sequence_id and offset.  Null texts count as empty; rows that share an id
+    stay separate documents.  Cutting and placing happen in one Python step.
+    """
+    cut, place = _cutter(docs, tokenizer_file, end_id, window), _placer(window)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: place(cut(batches)), f"doc_id {kind}, {PIECE_COLUMNS}, sequence_id long, offset long")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.llm.common import values
+
 ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -201,7 +203,7 @@ def pseudonymise(docs: DataFrame, key: bytes, count: str | None = None) -> DataF
         clue = re.compile("[0-9@=:]|AKIA")  # no value is without one of these
         for texts in parts:
             new, counts = [], []
-            for t in texts.to_pylist():
+            for t in values(texts):
                 t, n = p.replace(t) if t and clue.search(t) else (t, 0)
                 new.append(t)
                 counts.append(n)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from moodweave.llm import languages, main_text
 from moodweave.llm.common import is_held_out, read_table
 from moodweave.llm.decontamination import contamination
-from moodweave.llm.packing import pack, token_pieces
+from moodweave.llm.packing import pack_texts
 from moodweave.llm.pseudonyms import pseudonymise
 from moodweave.llm.similar_texts import similar_texts
 from moodweave.llm.similar_vectors import similar_vectors
@@ -38,8 +38,8 @@ def tokenizer_path(name: str) -> str:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the pieces of every document lie in sequences of at most 2048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    pieces = pack_texts(docs, tokenizer_path("byte_bpe_50k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.llm.common import stored
+from moodweave.llm.common import slices, stored, values
 from moodweave.llm.components import components
 from moodweave.llm.shingles import mix, packed, shingle_set, unpacked
 
@@ -92,7 +92,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
         from xxhash import xxh3_64_intdigest
 
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches):
             sizes, keys, data, profiles = [], [], [], []
             for text in batch["text"].to_pylist():
                 s = shingle_set(text, width)
@@ -118,7 +118,7 @@ def shingle_frequencies(sets: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.uint32)
-        for batch in batches:
+        for batch in slices(batches):
             cells = _cells(unpacked(b"".join(batch["shingles"].to_pylist())))
             total += np.bincount(cells, minlength=CELLS).astype(np.uint32)
         parts = total.reshape(-1, SEGMENT)
@@ -145,7 +145,7 @@ def _entries(sets: DataFrame, threshold: Threshold) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequencies.value
-        for batch in batches:
+        for batch in slices(batches):
             tokens, sizes = [], []
             for n, data in zip(batch["n"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
                 shingles, found = unpacked(data), []
@@ -247,7 +247,7 @@ def _compare_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> D
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
-        for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True):
+        for x, y in zip(values(a), values(b), strict=True):
             x, y = unpacked(x), unpacked(y)
             both = np.sort(np.concatenate([x, y]))
             out.append(bool(threshold.similar(int((both[1:] == both[:-1]).sum()), len(x), len(y))))

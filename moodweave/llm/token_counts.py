@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.llm.common import WordCache
+from moodweave.llm.common import WordCache, values
 
 #: A word's last byte is raised by this, so that word ends match only word-final pieces.
 LAST = 256
@@ -121,6 +121,6 @@ def token_counts(docs: DataFrame, pieces: Iterable[tuple[bytes, bool]], output:
 
         known = WordCache(of_chunk)
         for texts in parts:
-            yield pa.array([sum(map(known.__getitem__, (t or "").split())) for t in texts.to_pylist()], pa.int64())
+            yield pa.array([sum(map(known.__getitem__, (t or "").split())) for t in values(texts)], pa.int64())
 
     return docs.withColumn(output, counted("text"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodweave.llm.common import LETTERS, WordCache, bytes_table, stored
+from moodweave.llm.common import LETTERS, WordCache, bytes_table, slices, stored, values
 
 #: Letters of context before the predicted one.
 CONTEXT = 5
@@ -33,7 +33,7 @@ PRIOR_CURVE = (1.0, 6.0)
 #: Labelled documents of each class that a model is learnt from, at most.
 MAX_ROWS_PER_CLASS = 5_000
 #: Distinct n-grams that a model keeps: the most frequent ones.
-MAX_NGRAMS = 300_000
+MAX_NGRAMS = 200_000
 
 _TABLE = bytes_table(LETTERS)
 
@@ -121,7 +121,7 @@ class LikelihoodRatio:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         words: tuple[Counter, Counter] = (Counter(), Counter())
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
             words[0 if toxic else 1].update(words_of(text))
@@ -149,7 +149,7 @@ def _ratio_column(model, value):
         known = WordCache(m.word)
         for texts in parts:
             yield pa.array([value(m, max(map(known.__getitem__, words_of(t)), default=-60.0))
-                            for t in texts.to_pylist()], pa.float64())
+                            for t in values(texts)], pa.float64())
 
     return ratio
 
