@@ -140,7 +140,7 @@ class Page:
 
 
 class ContentModel:
-    """Evidence of each feature, and how often a parent's state passes to its child."""
+    """Evidence of each feature, and how often a parent's state passes to a child of each tag."""
 
     def __init__(self, features: dict[str, tuple[float, float]], edges: dict[str, float]):
         known = Counter({f"tag:{t}": PRIOR for t in OTHER_TAGS} | {f"name:{w}": PRIOR for w in OTHER_WORDS})
@@ -151,17 +151,31 @@ class ContentModel:
             other, content = features.get(f, (0, 0))
             scale = totals[1] / totals[0]
             ratio = (content + good[f] + 1) / ((other + known[f]) * scale + 1)
-            self.evidence[f] = max(-5.0, min(5.0, math.log(ratio)))
-        self.passes = [[edges.get(f"{a}{b}", 0) + 1.0 for b in (0, 1)] for a in (0, 1)]
-        self.passes = [[n / sum(row) for n in row] for row in self.passes]
+            most = 5.0 if f.startswith(("tag:", "name:")) else 1.5  # a text's form says less than a name
+            self.evidence[f] = max(-most, min(most, math.log(ratio)))
+        total: Counter = Counter()
+        for key, n in edges.items():
+            total[key[:2]] += n
+
+        def shares(tag: str | None) -> list[list[float]]:
+            """From each state of the parent to each of the child; rare tags lean on all tags together."""
+            out = []
+            for a in "01":
+                general = [(total[f"{a}{b}"] + 1) / (total[f"{a}0"] + total[f"{a}1"] + 2) for b in "01"]
+                own = [edges.get(f"{a}{b}:{tag}", 0) + g for b, g in zip("01", general, strict=True)]
+                out.append([n / sum(own) for n in own])
+            return out
+
+        self.passes = {tag: shares(tag) for tag in {None, *(key[3:] for key in edges)}}
 
     def marginals(self, page: Page) -> list[float]:
         """The probability of each node to be content."""
-        (t00, t01), (t10, t11) = self.passes
+        steps = [self.passes.get(tag) or self.passes[None] for tag in page.tags]
         n, parent, evidence = len(page.parent), page.parent, self.evidence
         content = [math.exp(max(-20.0, min(20.0, sum(evidence.get(f, 0.0) for f in fs)))) for fs in page.features]
         other, up = [1.0] * n, [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
+            (t00, t01), (t10, t11) = steps[i]
             a, b = other[i], content[i]
             to0, to1 = t00 * a + t01 * b, t10 * a + t11 * b
             scale = to0 + to1
@@ -172,6 +186,7 @@ class ContentModel:
         other[0], content[0] = other[0] / (other[0] + content[0]), content[0] / (other[0] + content[0])
         for i in range(1, n):
             p = parent[i]
+            (t00, t01), (t10, t11) = steps[i]
             down0, down1 = other[p] / up[i][0], content[p] / up[i][1]
             a = other[i] * (down0 * t00 + down1 * t10)
             b = content[i] * (down0 * t01 + down1 * t11)
@@ -199,7 +214,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 hidden = k % 2 and page.tags[i] in CONTENT_TAGS
                 for f in ["tag:div"] if hidden else page.features[i]:
                     found.setdefault(f, [0, 0])[labels[i]] += 1
-                found.setdefault(f"{labels[page.parent[i]]:d}{labels[i]:d}", [0, 0])[0] += 1
+                tag = "div" if hidden else page.tags[i]
+                found.setdefault(f"{labels[page.parent[i]]:d}{labels[i]:d}:{tag}", [0, 0])[0] += 1
         yield pa.RecordBatch.from_pydict({
             "feature": pa.array(list(found), pa.string()), "other": pa.array([v[0] for v in found.values()], pa.int64()),
             "content": pa.array([v[1] for v in found.values()], pa.int64())})
@@ -213,7 +229,7 @@ def learn(pages: DataFrame) -> ContentModel:
               .groupBy("feature").agg(F.sum("other").alias("other"), F.sum("content").alias("content"))
               .orderBy(F.desc(F.col("other") + F.col("content")), "feature").limit(MAX_FEATURES).toPandas())
     rows = {f: (a, b) for f, a, b in zip(counts["feature"], counts["other"], counts["content"], strict=True)}
-    edges = {f: rows.pop(f)[0] for f in ("00", "01", "10", "11") if f in rows}
+    edges = {f: rows.pop(f)[0] for f in list(rows) if f[0] in "01"}
     return ContentModel(rows, edges)
 
 
