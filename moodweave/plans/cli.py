@@ -42,6 +42,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if spark is None:
         from moodweave.session import build_session
         spark = build_session()
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        # The output lies where all machines reach it, so intermediate tables can lie beside it.
+        spark.sparkContext.setCheckpointDir(f"{args.output.rstrip('/')}-work")
     result = JOBS[args.job](spark, args.input, args.output)
     result.show(50, truncate=False)
     return 0

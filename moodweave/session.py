@@ -9,21 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "moodweave") -> SparkSession:
+def build_session(app_name: str = "moodweave") -> SparkSession:
     """A session tuned for this library's plans.
 
-    AQE stays on so that shuffle partitions are coalesced, skewed join
-    partitions are split and small join sides are broadcast at run time.
-    The web UI is off: jobs here are batch or availableNow streams.
+    The master, the number of shuffle partitions and the resources are the
+    cluster's or the submitter's choice and are not set here.
     """
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
