@@ -1,7 +1,8 @@
 """Calendar expressions over zone-less (``timestamp_ntz``) reading times.
 
-All parts are read as stored: ``timestamp_ntz`` arithmetic never consults the
-session time zone, so results are the same on every cluster.
+All parts are read as stored.  Only extracted parts and casts are used, which
+ignore the session time zone; ``date_format`` and ``timestamp_diff`` convert to
+it, and shift times that a clock change skips.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ def _c(c: Column | str) -> Column:
 
 def epoch_micros(t: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a ``timestamp_ntz``, as a long."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _c(t))
+    t = _c(t)
+    seconds = (F.unix_date(t.cast("date")).cast("long") * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60)
+    # The second with its fraction is a decimal with six places.
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def weekday0(t: Column | str) -> Column:
@@ -36,7 +40,7 @@ def day_of_week(t: Column | str) -> Column:
 
 def day_name(t: Column | str) -> Column:
     """Full English weekday name."""
-    return F.date_format(_c(t), "EEEE")
+    return F.element_at(F.array(*map(F.lit, DAY_NAMES)), day_of_week(t))
 
 
 def iso_week(t: Column | str) -> Column:
@@ -67,7 +71,7 @@ def calendar_columns(t: Column | str) -> dict[str, Column]:
     dow = day_of_week(t)
     return {
         "date": F.to_date(t),
-        "date_key": F.date_format(t, "yyyy-MM-dd"),
+        "date_key": t.cast("date").cast("string"),
         "year": F.year(t),
         "month": F.month(t),
         "day": F.dayofmonth(t),

@@ -133,8 +133,9 @@ run AS (SELECT target_seq, rank, avg(donor_value) OVER (PARTITION BY target_seq
 ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(1, 21) t(k)),
 est AS (SELECT r.target_seq, ks.k, r.est FROM (SELECT DISTINCT target_seq, avail FROM run) a
         CROSS JOIN ks JOIN run r ON r.target_seq = a.target_seq AND r.rank = least(ks.k, a.avail))
-SELECT v.variable, e.k, count(*) AS hidden, avg(abs(e.est - v.value)) AS mae
-FROM est e JOIN valid v ON v.seq = e.target_seq GROUP BY 1, 2
+SELECT a.variable, ks.k, count(e.est) AS hidden, avg(abs(e.est - v.value)) AS mae
+FROM (SELECT DISTINCT variable FROM valid) a CROSS JOIN ks
+LEFT JOIN (est e JOIN valid v ON v.seq = e.target_seq) ON v.variable = a.variable AND e.k = ks.k GROUP BY 1, 2
 """
 
 
