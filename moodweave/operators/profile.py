@@ -105,7 +105,7 @@ def time_span(df: DataFrame, time: str = "time") -> DataFrame:
     """First and last time, and whole days elapsed (not midnights crossed)."""
     return df.agg(F.min(time).alias("first_time"), F.max(time).alias("last_time")).select(
         "first_time", "last_time",
-        F.timestamp_diff("DAY", F.col("first_time"), F.col("last_time")).cast("long")
+        F.floor((cal.epoch_micros("last_time") - cal.epoch_micros("first_time")) / cal.MICROS_PER_DAY).cast("long")
         .alias("elapsed_days"))
 
 

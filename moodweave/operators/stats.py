@@ -31,10 +31,6 @@ WHISKER_IQR = 1.5
 # Hexagonal grid: columns across x; rows are floor(columns / sqrt(3)).
 HEX_COLUMNS = 15
 
-# Small tables (one row per variable or per category) are broadcast only when
-# their row count is known to be at most this.
-MAX_SMALL_ROWS = 10_000
-
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -68,14 +64,13 @@ def histogram_from_plan(df: DataFrame, plan: DataFrame, value: str = "value") ->
     """Equal-width counts per variable for the variables and bin counts in ``plan``.
 
     Bins are ``[low, high)``, the last also closed; empty bins are kept.
-    ``plan`` has one row per variable, so broadcasting it is bounded by the
-    number of declared variables.
+    ``plan`` has one row per variable.
     """
     edges = _edges(plan).select("variable", "bins", "lo", "hi")
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
     idx = F.least(F.floor((F.col(value) - F.col("lo")) * F.col("bins")
                           / (F.col("hi") - F.col("lo"))) + 1, F.col("bins")).cast("int")
-    counts = (df.where(F.col(value).isNotNull()).join(F.broadcast(edges), "variable")
+    counts = (df.where(F.col(value).isNotNull()).join(edges, "variable")
               .groupBy("variable", idx.alias("bin")).agg(F.count(F.lit(1)).alias("count")))
     grid = edges.select("variable", "lo", "hi", "bins",
                         F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
@@ -140,7 +135,7 @@ def kde_curve(df: DataFrame, target: str | None = "mood", points: int = KDE_POIN
     plan = plan.where((F.col("n") >= 2) & (F.col("std") > 0)).select(
         "variable", "n", "min", "max", "bins",
         (F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
-    counts = value_counts_of(df, ["variable"], "value").join(F.broadcast(plan), "variable")
+    counts = value_counts_of(df, ["variable"], "value").join(plan, "variable")
     step = (F.col("max") - F.col("min")) / (points - 1)
     pts = counts.select("variable", "value", "cnt", "h", "min", "max", "n", "bins",
                         F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
@@ -297,12 +292,9 @@ def app_daily_sums(df: DataFrame, token: str = APP_TOKEN) -> DataFrame:
             .agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("usage")))
 
 
-def bounded_values(df: DataFrame, col: str, max_values: int = MAX_SMALL_ROWS) -> list:
-    """Distinct values of a small dimension column, refusing unbounded input."""
-    rows = df.select(col).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {col!r}")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def values_of(df: DataFrame, col: str) -> list:
+    """Distinct values of a column that names the columns of a wide table."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
 def daily_usage_wide(df: DataFrame, token: str = APP_TOKEN, target: str = "mood") -> tuple[DataFrame, list[str]]:
@@ -311,7 +303,7 @@ def daily_usage_wide(df: DataFrame, token: str = APP_TOKEN, target: str = "mood"
     Gaps are 0.  The category list is bounded by the declared variables.
     """
     app = app_daily_sums(df, token)
-    cats = bounded_values(df.where(F.col("variable").contains(token))
+    cats = values_of(df.where(F.col("variable").contains(token))
                           .select(category_name("variable").alias("category")), "category")
     wide_app = app.groupBy("date").agg(*[
         F.sum(F.when(F.col("category") == c, F.col("usage"))).alias(c) for c in cats]) \

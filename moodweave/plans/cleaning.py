@@ -13,19 +13,15 @@ from moodweave.operators import cleaning as clean
 from moodweave.operators import stats
 from moodweave.operators.windows import rolling_quantiles as rolling_quantile_op
 from moodweave.plans.sql import STUDY_VARIABLES, VALID_CTE, sql_name
-from moodweave.sources.readings import load_valid, read_catalog
+from moodweave.session import scratch_path
+from moodweave.sources.readings import declared_names, load_valid, of_declared, read_catalog
+from moodweave.sources.stages import read_stage, write_stage
 
 
-def _catalog_split(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str], list[str]]:
-    """(all names, rated or event variables, measured variables) of the catalog."""
-    rows = read_catalog(spark, data_dir).where(F.col("variable").isNotNull()) \
-        .select("variable", "levels").limit(stats.MAX_SMALL_ROWS + 1).collect()
-    if len(rows) > stats.MAX_SMALL_ROWS:
-        raise ValueError("variable catalog too large")
-    names = [r["variable"] for r in rows]
-    leveled = [r["variable"] for r in rows if r["levels"] is not None]
-    measured = [r["variable"] for r in rows if r["levels"] is None]
-    return names, leveled, measured
+def _valid(spark: SparkSession, data_dir: str, which: str | None = None) -> DataFrame:
+    """Valid readings, of those variables only whose catalog row meets ``which``."""
+    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
+    return valid if which is None else of_declared(valid, read_catalog(spark, data_dir).where(which))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +76,7 @@ FROM valid JOIN ids USING (id)
 
 def one_hot_variables(spark: SparkSession, data_dir: str) -> DataFrame:
     """One boolean indicator column per declared variable."""
-    names, _, _ = _catalog_split(spark, data_dir)
+    names = declared_names(read_catalog(spark, data_dir))
     valid = load_valid(spark, data_dir).select("seq", "id", "time", "value", "variable")
     return clean.one_hot(valid, names)
 
@@ -141,9 +137,7 @@ LEFT JOIN (est e JOIN valid v ON v.seq = e.target_seq) ON v.variable = a.variabl
 
 def repair_discrete_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile-fence repair of rated and event variables."""
-    _, leveled, _ = _catalog_split(spark, data_dir)
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    return clean.repair_discrete_outliers(valid, leveled)
+    return clean.repair_discrete_outliers(_valid(spark, data_dir, "levels is not null"))
 
 
 REPAIR_DISCRETE_OUTLIERS_SQL = f"""
@@ -162,9 +156,7 @@ FROM x LEFT JOIN f USING (id, variable)
 
 def rolling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing median, quartiles and IQR of measured variables."""
-    _, _, measured = _catalog_split(spark, data_dir)
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    out = rolling_quantile_op(valid.where(F.col("variable").isin(measured)))
+    out = rolling_quantile_op(_valid(spark, data_dir, "levels is null"))
     return out.select("seq", "id", "variable", "time", "window", "frame_rows", "rolling_median",
                       "rolling_q1", "rolling_q3", "rolling_iqr")
 
@@ -191,9 +183,7 @@ SELECT seq, id, variable, time, "window", frame_rows, rolling_median, rolling_q1
 
 def repair_rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-median repair of measured variables."""
-    _, _, measured = _catalog_split(spark, data_dir)
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    return clean.repair_rolling_outliers(valid, measured)
+    return clean.repair_rolling_outliers(_valid(spark, data_dir, "levels is null"))
 
 
 REPAIR_ROLLING_OUTLIERS_SQL = f"""
@@ -209,9 +199,9 @@ SELECT seq, id, variable, time, value FROM valid WHERE value IS NULL
 
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with gaps filled by the ten nearest readings."""
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    return clean.knn_impute(valid, clean.KNN_K)
+    """Valid readings with gaps filled by the ten nearest readings, written once and read again."""
+    filled = clean.knn_impute(_valid(spark, data_dir), clean.KNN_K)
+    return read_stage(spark, write_stage(filled, scratch_path(spark, "imputed")))
 
 
 def handle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,10 +29,7 @@ def _mood(spark: SparkSession, data_dir: str) -> DataFrame:
 def measured_variables(catalog: DataFrame) -> list[str]:
     """Catalog variables without answer levels (measures, not ratings or events),
     in catalog order.  The catalog is a small dimension table."""
-    rows = catalog.where(F.col("levels").isNull() & F.col("variable").isNotNull()) \
-        .select("variable").limit(stats.MAX_SMALL_ROWS + 1).collect()
-    if len(rows) > stats.MAX_SMALL_ROWS:
-        raise ValueError("variable catalog too large to pivot")
+    rows = catalog.where(F.col("levels").isNull() & F.col("variable").isNotNull()).select("variable").collect()
     return [r[0] for r in rows]
 
 
@@ -388,7 +385,7 @@ def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each pair of measured variables aligned on subject and exact time."""
     valid = load_valid(spark, data_dir)
     declared = measured_variables(read_catalog(spark, data_dir))
-    present = set(stats.bounded_values(valid.where(F.col("variable").isin(declared)), "variable"))
+    present = set(stats.values_of(valid, "variable"))
     variables = sorted(v for v in declared if v in present)
     wide = stats.pivot_variables(valid, variables)
     return stats.correlation_matrix(wide, variables, with_pairs=True)

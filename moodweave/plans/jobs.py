@@ -43,7 +43,7 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     """
     raw = read_readings(spark, input_dir)
     catalog = read_catalog(spark, input_dir)
-    checked = with_quarantine_reason(raw, catalog, declared_names(catalog))
+    checked = with_quarantine_reason(raw, catalog)
     valid = checked.where(F.col("reason").isNull()).drop("reason").dropDuplicates(["seq"])
     bad = checked.where(F.col("reason").isNotNull())
     write_stage(valid, join_path(output_dir, "observations"))
@@ -58,10 +58,12 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-def run_profiling(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_profiling(spark: SparkSession, input_dir: str, output_dir: str,
+                  observations: DataFrame | None = None) -> DataFrame:
     """Write the dataset overview, the variable statistics table and the tables
     behind the distribution, correlation and mood charts."""
-    observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
+    if observations is None:
+        observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
     summary = prof.dataset_summary(observations)
     write_overview(profiling.overview_lines(summary), join_path(output_dir, "dataset_overview"))
     formatted = profiling.format_statistics(prof.variable_stats(observations))
@@ -70,8 +72,7 @@ def run_profiling(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     write_stage(stats.value_counts(observations), join_path(output_dir, "value_counts"))
     write_stage(stats.skewness(observations), join_path(output_dir, "skewness"))
     measured = exploration.measured_variables(read_catalog(spark, input_dir))
-    present = set(stats.bounded_values(observations.where(F.col("variable").isin(measured)),
-                                       "variable"))
+    present = set(stats.values_of(observations, "variable"))
     variables = sorted(v for v in measured if v in present)
     corr = stats.correlation_matrix(stats.pivot_variables(observations, variables), variables,
                                     with_pairs=True)
@@ -107,14 +108,16 @@ def _from_series(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("time", "datetime").select(*CLEANED_COLUMNS)
 
 
-def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str,
+                 observations: DataFrame | None = None) -> DataFrame:
     """Raw export to the cleaned, imputed, repaired and one-hot encoded table.
 
     Writes ``cleaned_with_missing`` (before imputation), ``missing_by_column``
     and ``missing_by_subject`` reports, ``imputed``, ``correlation_before_repair``
     and ``cleaned_without_missing`` (the final table).
     """
-    observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
+    if observations is None:
+        observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
     catalog = read_catalog(spark, input_dir)
     cleaned = clean.clean_observations(observations)
     with_missing = join_path(output_dir, "cleaned_with_missing")
@@ -134,7 +137,7 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
                 join_path(output_dir, "correlation_before_repair"))
 
     repaired = _from_series(clean.handle_outliers(_as_series(imputed)))
-    names = declared_names(catalog) or stats.bounded_values(catalog, "variable")
+    names = declared_names(catalog)
     final = clean.one_hot(repaired, names)
     final_path = join_path(output_dir, "cleaned_without_missing")
     write_stage(final, final_path)
@@ -148,6 +151,10 @@ def cleaning_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- classification
 
+def _stored(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    return read_stage(spark, write_stage(df, path))
+
+
 def _report_both(spark: SparkSession, labelled: DataFrame, output_dir: str,
                  order: list[str]) -> DataFrame:
     """Train and evaluate both classifiers; save models, predictions and reports."""
@@ -156,14 +163,15 @@ def _report_both(spark: SparkSession, labelled: DataFrame, output_dir: str,
     test = split.where(F.col("split") == "test").drop("split")
     forest = models.random_forest(train)
     forest.write().overwrite().save(join_path(output_dir, "models", "random_forest"))
-    fpred = models.predict_forest(forest, test)
+    fpred = _stored(spark, models.predict_forest(forest, test), join_path(output_dir, "predictions", "random_forest"))
 
     z = models.standardize(labelled)
     zcols = [f"z_{c}" for c in schemas.MODEL_FEATURES]
     zsplit = splits.random_split(z, 0.2, 42)
     network = models.neural_network(zsplit.where(F.col("split") == "train"), cols=zcols)
     network.write().overwrite().save(join_path(output_dir, "models", "neural_network"))
-    npred = models.predict_network(network, zsplit.where(F.col("split") == "test"), zcols)
+    npred = _stored(spark, models.predict_network(network, zsplit.where(F.col("split") == "test"), zcols),
+                    join_path(output_dir, "predictions", "neural_network"))
 
     rf = models.classification_report(fpred).select(F.lit("random_forest").alias("model"), "*")
     nn = models.classification_report(npred).select(F.lit("neural_network").alias("model"), "*")
@@ -252,8 +260,9 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Ingest, profile, clean, build features and labels, train and evaluate."""
-    run_profiling(spark, input_dir, join_path(output_dir, "profiling"))
-    run_cleaning(spark, input_dir, join_path(output_dir, "cleaning"))
+    observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
+    run_profiling(spark, input_dir, join_path(output_dir, "profiling"), observations)
+    run_cleaning(spark, input_dir, join_path(output_dir, "cleaning"), observations)
     return run_classification(spark, join_path(output_dir, "cleaning", "cleaned_without_missing"),
                               join_path(output_dir, "classification"))
 

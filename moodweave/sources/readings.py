@@ -17,10 +17,6 @@ from moodweave.sources import schemas
 # Characters removed from both ends of subject ids and variable names.
 WHITESPACE = " \t\n\r\f\u000b"
 
-# Catalogs up to this many names are applied as an in-list filter; larger ones
-# become a semi join that Spark plans by size.
-MAX_INLINE_NAMES = 10_000
-
 # Quarantine reasons, in the order they are checked.
 REASON_MISSING_ID = "missing id"
 REASON_MISSING_TIME = "missing time"
@@ -58,23 +54,15 @@ def read_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
                       schemas.FEATURE_EXPORT)
 
 
-def declared_names(catalog: DataFrame, max_names: int = MAX_INLINE_NAMES) -> list[str] | None:
-    """The catalog's variable names, or None when there are too many to inline.
-
-    The catalog is a small dimension table; only ``max_names + 1`` rows are
-    ever fetched, so the driver never holds more than that.
-    """
-    rows = catalog.where(F.col("variable").isNotNull()).select("variable").distinct() \
-        .limit(max_names + 1).collect()
-    if len(rows) > max_names:
-        return None
+def declared_names(catalog: DataFrame) -> list[str]:
+    """The catalog's variable names, for tables with a column for each of them."""
+    rows = catalog.where(F.col("variable").isNotNull()).select("variable").distinct().collect()
     return sorted(r["variable"] for r in rows)
 
 
-def _declared_filter(df: DataFrame, catalog: DataFrame, names: list[str] | None) -> DataFrame:
-    if names is not None:
-        return df.where(F.col("variable").isin(names))
-    return df.join(catalog.select("variable").distinct(), "variable", "left_semi")
+def of_declared(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows whose variable is in ``catalog``, which may be a part of the whole catalog."""
+    return df.join(catalog.select("variable"), "variable", "left_semi").select(*df.columns)
 
 
 def normalise(readings: DataFrame) -> DataFrame:
@@ -88,8 +76,7 @@ def normalise(readings: DataFrame) -> DataFrame:
     )
 
 
-def valid_readings(readings: DataFrame, catalog: DataFrame,
-                   names: list[str] | None = None) -> DataFrame:
+def valid_readings(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Valid observations: one row per ``seq`` of well-formed, declared readings.
 
     A row is valid when ``id`` and ``time`` are present and the trimmed
@@ -98,11 +85,8 @@ def valid_readings(readings: DataFrame, catalog: DataFrame,
     on ``seq``, balanced whatever the subject or variable skew) only sees the
     rows that survive them.  Readings re-sent under a new ``seq`` stay.
     """
-    if names is None:
-        names = declared_names(catalog)
     rows = normalise(readings.where(F.col("id").isNotNull() & F.col("time").isNotNull()))
-    rows = _declared_filter(rows, catalog, names)
-    return rows.dropDuplicates(["seq"])
+    return of_declared(rows, catalog).dropDuplicates(["seq"])
 
 
 def variable_readings(readings: DataFrame, variable: str = "mood") -> DataFrame:
@@ -116,20 +100,10 @@ def variable_readings(readings: DataFrame, variable: str = "mood") -> DataFrame:
     return normalise(rows).dropDuplicates(["seq"])
 
 
-def with_quarantine_reason(readings: DataFrame, catalog: DataFrame,
-                           names: list[str] | None = None) -> DataFrame:
+def with_quarantine_reason(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Normalised rows plus ``reason``: null for valid rows, else the first failed rule."""
-    if names is None:
-        names = declared_names(catalog)
-    rows = normalise(readings)
-    if names is not None:
-        known = F.col("variable").isin(names)
-        rows = rows.withColumn("_known", known)
-    else:
-        flags = catalog.select("variable").distinct().withColumn("_known", F.lit(True))
-        rows = rows.join(flags, "variable", "left").select(
-            "seq", "id", "time", "variable", "value",
-            F.coalesce("_known", F.lit(False)).alias("_known"))
+    flags = catalog.select("variable").distinct().withColumn("_known", F.lit(True))
+    rows = normalise(readings).join(flags, "variable", "left").select("seq", "id", "time", "variable", "value", "_known")
     reason = (F.when(F.col("id").isNull(), F.lit(REASON_MISSING_ID))
               .when(F.col("time").isNull(), F.lit(REASON_MISSING_TIME))
               .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit(REASON_UNKNOWN_VARIABLE)))

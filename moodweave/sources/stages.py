@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Text reports hold one row per metric or variable; above this many rows a
-# "report" is refused rather than squeezed into one file.
-MAX_REPORT_ROWS = 100_000
-
 
 def write_stage(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = ()) -> str:
@@ -37,22 +33,15 @@ def read_stage(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 
 def write_report(df: DataFrame, path: str, header: Sequence[str] | None = None,
                  with_header: bool = True) -> str:
-    """Save a small report table as one CSV file with the given column titles.
-
-    The report is bounded (one row per metric or variable), so it is
-    gathered into one partition to produce a single file.
-    """
-    n = df.limit(MAX_REPORT_ROWS + 1).count()
-    if n > MAX_REPORT_ROWS:
-        raise ValueError(f"report {path} has more than {MAX_REPORT_ROWS} rows")
+    """Save a report table as CSV with the given column titles."""
     cols = df.columns
     if header is not None:
         df = df.select(*[F.col(f"`{c}`").cast("string").alias(h) for c, h in zip(cols, header)])
-    df.coalesce(1).write.mode("overwrite").option("header", with_header).csv(path)
+    df.write.mode("overwrite").option("header", with_header).csv(path)
     return path
 
 
 def write_overview(lines: DataFrame, path: str) -> str:
-    """The dataset overview as headerless ``metric,value`` lines, in position order."""
-    return write_report(lines.orderBy("position").select("metric", "value"), path,
+    """The nine lines of the dataset overview, ``metric,value`` without a header, in one file in position order."""
+    return write_report(lines.orderBy("position").select("metric", "value").coalesce(1), path,
                         with_header=False)

@@ -3,7 +3,8 @@
 Readings are de-duplicated on ``seq`` by the stream's state, then folded into
 a stateful aggregation with no watermark, so late rows update their own group
 whenever they arrive.  The aggregate state is one row per group (a calendar
-date or a declared variable), bounded whatever the data volume.  Each
+date or a declared variable); the state that recognises copies holds every
+``seq`` seen and grows with the stream, so it belongs on disk.  Each
 micro-batch receives the complete aggregate and overwrites the result table,
 which makes replays after a stop harmless.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodweave.sources.readings import declared_names, normalise, strip
+from moodweave.sources.readings import normalise, of_declared, strip
 from moodweave.streaming.common import read_readings_stream, run_until_caught_up
 
 
@@ -59,12 +60,9 @@ def variable_counts(spark: SparkSession, source_dir: str, catalog: DataFrame, ou
                     checkpoint_dir: str, pattern: str = "*.parquet",
                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Keep ``(variable, rows, null_values)`` per declared variable up to date."""
-    names = declared_names(catalog)
     raw = read_readings_stream(spark, source_dir, pattern, max_files_per_trigger)
     rows = normalise(raw.where(F.col("id").isNotNull() & F.col("time").isNotNull()))
-    rows = rows.where(F.col("variable").isin(names)) if names is not None else \
-        rows.join(catalog.select("variable").distinct(), "variable", "left_semi")
-    agg = (rows.dropDuplicates(["seq"]).groupBy("variable")
+    agg = (of_declared(rows, catalog).dropDuplicates(["seq"]).groupBy("variable")
            .agg(F.count(F.lit(1)).alias("rows"),
                 F.count_if(F.col("value").isNull()).alias("null_values")))
     return _run(agg, out_path, checkpoint_dir, available_now)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodweave.session import join_path
-from moodweave.sources.readings import declared_names, with_quarantine_reason
+from moodweave.sources.readings import with_quarantine_reason
 from moodweave.streaming.common import read_readings_stream, run_until_caught_up
 
 VALIDATED = "validated"
@@ -41,9 +41,8 @@ def start_ingest(spark: SparkSession, source_dir: str, catalog: DataFrame, out_d
                  checkpoint_dir: str, pattern: str = "*.parquet",
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingest stream; returns the ``StreamingQuery``."""
-    names = declared_names(catalog)
     rows = with_quarantine_reason(read_readings_stream(spark, source_dir, pattern,
-                                                       max_files_per_trigger), catalog, names)
+                                                       max_files_per_trigger), catalog)
     rows = rows.dropDuplicates(["seq"])
     writer = (rows.writeStream.foreachBatch(_write_batch(out_dir))
               .option("checkpointLocation", checkpoint_dir))
