@@ -21,6 +21,8 @@ from moodweave.llm.common import LETTERS, bytes_table, slices, stored, values
 
 #: Documents of each language that the trigrams are counted in, at most.
 MAX_ROWS_PER_LANGUAGE = 2_000
+#: Parts in which each language's documents are ranked for that choice.
+PARTS = 64
 #: Trigrams that a model keeps: the most frequent ones.
 MAX_TRIGRAMS = 200_000
 #: Steps of expectation-maximisation for a first order of the languages, and for each number of them.
@@ -140,9 +142,12 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def learn(docs: DataFrame) -> LanguageModel:
     """Learn the languages of ``(doc_id, text, lang)``; rows without text or lang are left out."""
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where("lang is not null and doc_id is not null").select("doc_id", "lang").withColumn("row", F.row_number().over(first))
-              .where(F.col("row") <= MAX_ROWS_PER_LANGUAGE).select("doc_id", F.col("lang").alias("_lang")).distinct())
+    rows = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("order"))
+    # The first rows of each part of a language, then the first of those: no task ranks a whole language.
+    for keys in (("lang", F.pmod("order", F.lit(PARTS))), ("lang",)):
+        first = Window.partitionBy(*keys).orderBy("order", "doc_id")
+        rows = rows.withColumn("row", F.row_number().over(first)).where(F.col("row") <= MAX_ROWS_PER_LANGUAGE).drop("row")
+    chosen = rows.select("doc_id", F.col("lang").alias("_lang")).distinct()
     sample = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").where("lang = _lang").select("text", "lang")
     counts = stored(sample.mapInArrow(_count_trigrams, "lang string, trigram string, n long")
                     .groupBy("lang", "trigram").agg(F.sum("n").alias("n")), "language-trigrams")
