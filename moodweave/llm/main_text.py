@@ -33,6 +33,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
  tfoot th thead tr ul""".split())
 #: Elements whose text is never read.
 SILENT = frozenset("script style template noscript title textarea select button svg iframe object canvas audio video".split())
+#: Those among them that hold no markup: without an end tag they reach to the end of the page.
+RAW = frozenset("script style title textarea".split())
 #: Elements without an end.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Markup that names the article.
@@ -49,6 +51,57 @@ _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _raw_end(source: str, tag: str, at: int) -> int:
+    end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
+    return end.end() if end else len(source)
+
+
+def silent_ends(source: str) -> dict[int, int]:
+    """Where reading goes on after each silent element that may hold markup, by the place of its start tag.
+
+    That is behind its end tag.  An element that is never closed hides only
+    the text before the next block, or before the end of what it lies in.
+    """
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    depth: Counter = Counter()
+    waiting: list[int] = []  # silent elements that no block has followed yet
+    at = 0
+    while m := _TAG.search(source, at):
+        at = m.end()
+        if not m[2]:
+            continue
+        tag = m[2].lower()
+        if m[1]:
+            while depth[tag]:
+                name, start = opened.pop()
+                depth[name] -= 1
+                if name == tag:
+                    if tag in SILENT:
+                        ends[start] = at
+                    break
+                if name in SILENT:
+                    ends.setdefault(start, m.start())
+            continue
+        if tag in BLOCKS:
+            for start in waiting:
+                ends.setdefault(start, m.start())
+            waiting.clear()
+        if tag in VOID or m[3].endswith("/") and (tag == "svg" or depth["svg"]):
+            continue
+        if tag in RAW:
+            at = _raw_end(source, tag, at)
+            continue
+        opened.append((tag, m.start()))
+        depth[tag] += 1
+        if tag in SILENT:
+            waiting.append(m.start())
+    for name, start in opened:
+        if name in SILENT:
+            ends.setdefault(start, len(source))
+    return ends
+
+
 class Page:
     """Block elements and runs of text in page order; a node's parent comes before it."""
 
@@ -94,7 +147,7 @@ class Page:
                 return
 
     def _read(self, source: str) -> None:
-        at = 0
+        at, ends = 0, None
         while m := _TAG.search(source, at):
             if m.start() > at:
                 self._text(source[at:m.start()])
@@ -105,9 +158,13 @@ class Page:
             if m[1]:
                 self._close(tag)
                 continue
+            if tag in RAW:
+                at = _raw_end(source, tag, at)
+                continue
             if tag in SILENT:
-                end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
-                at = end.end() if end else len(source)
+                if ends is None:
+                    ends = silent_ends(source)
+                at = ends.get(m.start(), at)  # a self-closing svg is empty
                 continue
             if tag == "br":
                 self._text(" ")

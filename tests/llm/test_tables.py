@@ -39,6 +39,18 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found[101] == found[102] == ""
 
 
+def test_silent_elements_hide_their_own_text_only():
+    def texts(head):
+        page = main_text.Page(f"<body><header>Top {head}</header>{head}<article><p>Body<svg><path/></svg> text</p></article><p>End</p></body>")
+        return list(page.texts.values())
+
+    for head in ("<svg width='1'/>", "<button>hidden", "<select><option>hidden", "<iframe src=x>", "<svg><title/><text>hidden</text></svg>",
+                 "<noscript><div>hidden</div></noscript>", "<button><p>hidden</button>", "<script>'<p>hidden'</script>"):
+        assert texts(head) == ["Top", "Body text", "End"], head
+    for tag in ("script", "style", "title", "textarea"):
+        assert texts(f"<{tag}>") == ["Top"], tag
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 16))
