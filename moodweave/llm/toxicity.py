@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from moodweave.llm.common import LETTERS, WordCache, bytes_table, slices, stored, values
+from moodweave.llm.common import LETTERS, bytes_table, slices, stored, values
 
 #: Letters of context before the predicted one.
 CONTEXT = 5
@@ -30,11 +31,16 @@ CONTEXT = 5
 CLASS_DISCOUNT, SHARED_DISCOUNT = 1.5, 0.75
 #: Slope and middle of the logistic curve that few labelled texts hardly move.
 PRIOR_CURVE = (1.0, 6.0)
-#: Labelled documents of each class that a model is learnt from, at most.
-MAX_ROWS_PER_CLASS = 5_000
-#: Distinct n-grams that a model keeps: the most frequent ones.
-MAX_NGRAMS = 200_000
-
+#: Labelled documents of each class that the logistic curve is fitted to, at most.
+MAX_CURVE_ROWS = 1_000
+#: Different words that a task holds at once.
+HELD_WORDS = 100_000
+#: How often words of toxic and of ordinary documents hold an n-gram; ``_fit`` leaves out the documents of the curve.
+COUNTS = ("toxic", "ordinary", "toxic_fit", "ordinary_fit")
+#: Stands for every letter that a context was never seen with.
+UNSEEN = "*"
+
+_FACTOR = 0x9E3779B97F4A7C15
 _TABLE = bytes_table(LETTERS)
 
 
@@ -50,55 +56,47 @@ def spelling(word: bytes) -> Iterator[str]:
         yield s[max(0, i - CONTEXT - 1):i]
 
 
+def ngram_key(ngram: str) -> int:
+    """A signed 64-bit hash, the same as in ``LikelihoodRatio.words``."""
+    key = 0
+    for c in ngram:
+        key = (key * _FACTOR + ord(c)) % 2**64
+    return key - 2**64 if key >= 2**63 else key
+
+
 class LikelihoodRatio:
     """log P(word | toxic) - log P(word | ordinary) under two Kneser-Ney models.
 
-    ``ngrams`` maps each context with its next letter to how often words of
-    toxic and of ordinary documents contain it.
+    ``keys`` are the sorted hashes of all n-grams, and ``logs`` what each adds
+    to the ratio; 12 bytes for each n-gram, so that large tables fit a task.
     """
 
-    def __init__(self, ngrams: dict[str, tuple[int, int]]):
-        self.seen: dict[str, float] = {}
-        self.unseen: dict[str, float] = {}
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.logs = keys[order], logs[order].astype(np.float32)
         self.slope, self.middle = PRIOR_CURVE
-        extended = {g[i:] for g in ngrams for i in range(len(g) - 1)}
-        continued = Counter(g[1:] for g in extended)  # distinct letters before each n-gram
-        mass: Counter = Counter()
-        kinds: Counter = Counter()
-        for g, n in continued.items():
-            mass[g[:-1]] += n
-            kinds[g[:-1]] += 1
-        letters = kinds[""] + 1
-
-        def shared(g: str) -> float:
-            h = g[:-1]
-            lower = shared(g[1:]) if h else 1.0 / letters
-            if not mass[h]:
-                return lower
-            return (max(0.0, continued[g] - SHARED_DISCOUNT) + SHARED_DISCOUNT * kinds[h] * lower) / mass[h]
-
-        totals: dict[str, list[float]] = {}
-        for g, counts in ngrams.items():
-            t = totals.setdefault(g[:-1], [0.0, 0.0, 0.0, 0.0])
-            for c in (0, 1):
-                t[c] += counts[c]
-                t[2 + c] += min(CLASS_DISCOUNT, counts[c])
-        left = {h: [t[2 + c] / t[c] if t[c] else 1.0 for c in (0, 1)] for h, t in totals.items()}
-        for h, (toxic, ordinary) in left.items():
-            self.unseen[h] = math.log(toxic / ordinary)
-        for g, counts in ngrams.items():
-            h = g[:-1]
-            low = shared(g[1:])
-            p = [max(0.0, counts[c] - CLASS_DISCOUNT) / max(1.0, totals[h][c]) + left[h][c] * low for c in (0, 1)]
-            self.seen[g] = math.log(p[0] / p[1])
-
-    def word(self, word: bytes) -> float:
-        seen, unseen = self.seen, self.unseen
-        total = 0.0
-        for g in spelling(word):
-            v = seen.get(g)
-            total += unseen.get(g[:-1], 0.0) if v is None else v
-        return total
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] == keys, self.logs[at]
+
+    def words(self, words: list[bytes]) -> list[float]:
+        if not len(self.keys) or not words:
+            return [0.0] * len(words)
+        spelt = ["^" + w.decode("utf-8", "replace") + "$" for w in words]
+        codes = np.frombuffer("".join(spelt).encode("utf-32-le"), "<u4").astype(np.uint64)
+        lengths = np.fromiter(map(len, spelt), np.int64, len(spelt))
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(len(codes)) - np.repeat(starts, lengths)
+        factor, context = np.uint64(_FACTOR), np.zeros(len(codes), np.uint64)
+        for back in range(CONTEXT, 0, -1):
+            context = np.where(at >= back, context * factor + np.roll(codes, back), context)
+        seen, logs = self._find((context * factor + codes).view(np.int64))
+        rest = np.flatnonzero(~seen)
+        known, unseen = self._find((context[rest] * factor + np.uint64(ord(UNSEEN))).view(np.int64))
+        logs[rest] = np.where(known, unseen, 0)
+        logs[starts] = 0  # the start of a word is given
+        return np.add.reduceat(logs.astype(float), starts).tolist()
 
     def calibrate(self, ratios: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the logistic curve that turns a text's ratio into a probability."""
@@ -120,20 +118,31 @@ class LikelihoodRatio:
         return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.slope * (ratio - self.middle)))))
 
 
+def _ngrams_of(words: dict[tuple[int, bool], Counter]) -> pa.RecordBatch:
+    grams: dict[str, list[int]] = {}
+    for (column, in_curve), found in words.items():
+        for word, n in found.items():
+            for g in spelling(word):
+                counts = grams.setdefault(g, [0, 0, 0, 0])
+                if column >= 0:
+                    counts[column] += n
+                    if not in_curve:
+                        counts[column + 2] += n
+    columns = np.array(list(grams.values()), np.int64).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), *map(pa.array, columns)], ["ngram", *COUNTS])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words: tuple[Counter, Counter] = (Counter(), Counter())
-        for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-            words[0 if toxic else 1].update(words_of(text))
-        grams: dict[str, list[int]] = {}
-        for c in (0, 1):
-            for word, n in words[c].items():
-                for g in spelling(word):
-                    grams.setdefault(g, [0, 0])[c] += n
-        yield pa.RecordBatch.from_pydict({
-            "ngram": pa.array(list(grams), pa.string()),
-            "toxic": pa.array([v[0] for v in grams.values()], pa.int64()),
-            "ordinary": pa.array([v[1] for v in grams.values()], pa.int64())})
+    words: dict[tuple[int, bool], Counter] = {}
+    for batch in slices(batches, 100):
+        for text, toxic, in_curve in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "in_curve")), strict=True):
+            column = -1 if toxic is None else 0 if toxic else 1
+            words.setdefault((column, bool(in_curve)), Counter()).update(words_of(text))
+        if sum(map(len, words.values())) >= HELD_WORDS:
+            yield _ngrams_of(words)
+            words = {}
+    if words:
+        yield _ngrams_of(words)
 
 
 def _ratio_column(model, value):
@@ -146,43 +155,97 @@ def _ratio_column(model, value):
     def ratio(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = object.__new__(LikelihoodRatio)
         vars(m).update(model.value)
-        known = WordCache(m.word)
+        known: dict[bytes, float] = {}
         for texts in parts:
-            yield pa.array([value(m, max(map(known.__getitem__, words_of(t)), default=-60.0))
-                            for t in values(texts)], pa.float64())
+            out = []
+            for at in range(0, len(texts), 50):
+                found = [words_of(t) for t in values(texts.slice(at, 50))]
+                every = set().union(*found)
+                if len(known) > HELD_WORDS:
+                    known.clear()
+                new = [w for w in every if w not in known]
+                known.update(zip(new, m.words(new), strict=True))
+                out += [value(m, max(map(known.__getitem__, words), default=-60.0)) for words in found]
+            yield pa.array(out, pa.float64())
 
     return ratio
 
 
-def learn(labelled: DataFrame) -> LikelihoodRatio:
-    """Learn from rows ``(doc_id, text, toxic)``; rows without a label are left out.
+def shared_model(ngrams: DataFrame) -> DataFrame:
+    """``(rest, low)``: the smoothed probability of the last letter of ``rest`` after the others.
 
-    At most ``MAX_ROWS_PER_CLASS`` documents of each class are used, chosen by
-    a hash of their ids.  Four fifths of them give the counts, the others the
-    logistic curve over the ratios.  ``labelled`` should keep ``text`` on the
-    side that is read once, as the sample is stored before use.
+    It rests on the number of different letters before each string, over all
+    of ``ngrams``.  Each length builds on the one below.
+    """
+    ends = ngrams.select(F.explode(F.expr("transform(sequence(1, length(ngram) - 1), i -> substring(ngram, i))")).alias("e"))
+    context = Window.partitionBy(F.expr("left(rest, length(rest) - 1)"))
+    mass, kinds = F.sum("n").over(context), F.count("*").over(context)
+    own = stored(ends.distinct().groupBy(F.expr("substring(e, 2)").alias("rest")).agg(F.count("*").alias("n"))
+                 .select("rest", (F.greatest(F.lit(0.0), F.col("n") - SHARED_DISCOUNT) / mass).alias("own"),
+                         (SHARED_DISCOUNT * kinds / mass).alias("left"), kinds.alias("kinds")), "toxicity-letters")
+    level = own.where("length(rest) = 1").selectExpr("rest", "own + left / (kinds + 1) as low")
+    out = level = stored(level, "toxicity-shared")
+    for n in range(2, CONTEXT + 1):
+        below = level.withColumnRenamed("rest", "below")
+        level = stored(own.where(F.length("rest") == n).join(below, F.expr("substring(rest, 2) = below"))
+                       .selectExpr("rest", "own + left * low as low"), "toxicity-shared")
+        out = out.unionByName(level)
+    return out
+
+
+def log_ratios(ngrams: DataFrame) -> DataFrame:
+    """``(ngram, log, log_fit)`` for each n-gram of labelled documents, and for each context with ``UNSEEN``."""
+    labelled = ngrams.where("toxic + ordinary > 0").withColumn("context", F.expr("left(ngram, length(ngram) - 1)"))
+
+    def left(count: str) -> Column:
+        """The share of a context's count that the discount takes."""
+        return F.coalesce(F.try_divide(F.sum(F.least(F.lit(CLASS_DISCOUNT), F.col(count))), F.sum(count)), F.lit(1.0))
+
+    contexts = labelled.groupBy("context").agg(*(left(c).alias(f"left_{c}") for c in COUNTS),
+                                               *(F.sum(c).alias(f"sum_{c}") for c in COUNTS))
+    rest = contexts.select(F.concat("context", F.lit(UNSEEN)).alias("ngram"), F.expr("ln(left_toxic / left_ordinary)").alias("log"),
+                           F.expr("ln(left_toxic_fit / left_ordinary_fit)").alias("log_fit"))
+
+    def p(count: str) -> Column:
+        return (F.greatest(F.lit(0.0), F.col(count) - CLASS_DISCOUNT) / F.greatest(F.lit(1), F.col(f"sum_{count}"))
+                + F.col(f"left_{count}") * F.col("low"))
+
+    seen = (labelled.join(contexts, "context").join(shared_model(ngrams), F.expr("substring(ngram, 2) = rest"))
+            .select("ngram", F.ln(p("toxic") / p("ordinary")).alias("log"), F.ln(p("toxic_fit") / p("ordinary_fit")).alias("log_fit")))
+    return seen.unionByName(rest)
+
+
+@F.arrow_udf(LongType())
+def _keys(ngrams: pa.Array) -> pa.Array:
+    return pa.array(map(ngram_key, ngrams.to_pylist()), pa.int64())
+
+
+def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
+    """Learn from all of ``docs`` ``(doc_id, text)``, with or without a label in ``labels``.
+
+    Every text counts for the shared probabilities, every labelled one for its
+    class.  The logistic curve is fitted to at most ``MAX_CURVE_ROWS``
+    documents of each class, under models that leave these out.
     """
-    spark = labelled.sparkSession
-    sample = stored(labelled.where("toxic is not null").select("doc_id", "text", "toxic"), "toxicity-sample")
-    part = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0
-    counts = (sample.where(~part).mapInArrow(_count_ngrams, "ngram string, toxic long, ordinary long")
-              .groupBy("ngram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-              .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "ngram").limit(MAX_NGRAMS).toPandas())
-    model = LikelihoodRatio(dict(zip(counts["ngram"], zip(counts["toxic"], counts["ordinary"], strict=True), strict=True)))
-    shared = spark.sparkContext.broadcast(vars(model))
-    found = sample.where(part).select(_ratio_column(shared, lambda _, r: r)("text").alias("r"), "toxic").toPandas()
+    labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    part = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0)
+    chosen = [part.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_CURVE_ROWS) for c in (0, 1)]
+    curve = stored(chosen[0].unionByName(chosen[1]), "toxicity-curve")
+    # Stored, the labels have a known size, and texts are only shuffled when these are too many to broadcast.
+    marked = stored(labels.join(F.broadcast(curve.select("doc_id", F.lit(True).alias("in_curve"))), "doc_id", "left"), "toxicity-labels")
+    ngrams = stored(docs.join(marked, "doc_id", "left").select("text", "toxic", "in_curve")
+                    .mapInArrow(_count_ngrams, "ngram string, " + ", ".join(f"{c} long" for c in COUNTS))
+                    .groupBy("ngram").agg(*(F.sum(c).alias(c) for c in COUNTS)), "toxicity-ngrams")
+    table = log_ratios(ngrams).select(_keys("ngram").alias("key"), F.col("log").cast("float"), F.col("log_fit").cast("float")).toArrow()
+    keys, logs, fit = (table[c].to_numpy() for c in ("key", "log", "log_fit"))
+    model = LikelihoodRatio(keys, logs)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(LikelihoodRatio(keys, fit)))
+    found = (docs.join(F.broadcast(curve), "doc_id")
+             .select(_ratio_column(shared, lambda _, r: r)("text").alias("r"), "toxic").toPandas())
     model.calibrate(found["r"].clip(lower=-10).to_numpy(float), found["toxic"].to_numpy(float))
     return model
 
 
-def sample_labels(labels: DataFrame) -> DataFrame:
-    """At most ``MAX_ROWS_PER_CLASS`` labels ``(doc_id, toxic)`` of each class."""
-    chosen = [labels.where((F.col("toxic") == c) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_ROWS_PER_CLASS) for c in (0, 1)]
-    return chosen[0].unionByName(chosen[1])
-
-
 def toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, output: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``output``: the probability that its text is toxic.
 
@@ -192,9 +255,9 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, output: str =
     Null and empty texts get the lowest score.  Without labels of both
     classes, the score follows an untrained curve.
     """
+    texts = docs.select("doc_id", "text")
     if learn_from is not None:
-        labels = labels.where(learn_from)
-    chosen = F.broadcast(sample_labels(labels))  # bounded by MAX_ROWS_PER_CLASS
-    model = learn(docs.select("doc_id", "text").join(chosen, "doc_id"))
+        texts, labels = texts.where(learn_from), labels.where(learn_from)
+    model = learn(texts, labels)
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     return docs.withColumn(output, _ratio_column(shared, lambda m, r: m.probability(r))("text"))

@@ -143,6 +143,18 @@ def test_toxicity_finds_unseen_forms_of_a_toxic_stem(spark):
     assert found[1000] == found[1001] < 0.1 < found[1002]
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    ids = [r.id for r in spark.range(7000).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()]
+    docs, labels = [(9000, "a flimbrook by the river"), (9001, "the paper by the river")], []
+    for k, i in enumerate(ids):
+        word = "flimbrook" if k >= 6960 else "zorgl"  # two invented insults, one of them rare
+        docs.append((i, f"{CALM[k % 4]} {word}" if k % 8 else CALM[k // 8 % 4]))
+        labels.append((i, int(k % 8 > 0)))
+    table, known = spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int")
+    found = {r.doc_id: r.toxicity for r in toxicity(table, known).where("doc_id >= 9000").collect()}
+    assert found[9001] < 0.3 < 0.7 < found[9000]
+
+
 def test_language_mixtures(spark):
     german = ["der fluss und das haus", "wir lesen die zeitung nicht", "ein kleines schiff verlässt den hafen"]
     rows = [(i, " ".join(random.Random(i).choices(CALM if i % 2 else german, k=5)), "en" if i % 2 else "de") for i in range(200)]
