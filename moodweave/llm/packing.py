@@ -87,8 +87,9 @@ def windows_of(sizes: np.ndarray, capacity: int) -> np.ndarray:
 class ByteTokenizer:
     """Token ids of a byte-level tokenizer file, equal to those of ``tokenizers``.
 
-    ``tiktoken`` merges the same vocabulary several times as fast; texts that
-    hold the string of a special token go to ``tokenizers`` itself.
+    ``tiktoken`` merges the same vocabulary several times as fast.  Texts that
+    hold the string of a special token go to ``tokenizers`` itself, and so do
+    those with more white space in a row than ``tiktoken`` can split.
     """
 
     def __init__(self, file: str):
@@ -105,7 +106,10 @@ class ByteTokenizer:
 
     def __call__(self, text: str) -> np.ndarray:
         if not any(t in text for t in self.special):
-            return self.fast.encode_to_numpy(text)
+            try:
+                return self.fast.encode_to_numpy(text)
+            except ValueError:
+                pass
         if self.slow is None:
             from tokenizers import Tokenizer
 

@@ -16,7 +16,9 @@ from moodweave.llm.pseudonyms import pseudonymise
 from moodweave.llm.similar_texts import similar_texts
 from moodweave.llm.similar_vectors import similar_vectors
 from moodweave.llm.token_counts import token_counts, word_end_pieces
+from moodweave.llm.token_files import read_token_files, write_token_files
 from moodweave.llm.toxicity import toxicity
+from moodweave.session import scratch_path
 
 #: Documents that score at least this much count as toxic.
 TOXIC_FROM = 0.7
@@ -48,6 +50,13 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts(docs, word_end_pieces(tokenizer_path("word_bpe_49k.json"))).select("doc_id", "n_tokens")
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens start and end, read back from newly written token files."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def pseudonym_key() -> bytes:
     """The key in ``PSEUDONYM_KEY``; without it a new one, which links values within one run only."""
     return os.environ["PSEUDONYM_KEY"].encode() if os.environ.get("PSEUDONYM_KEY") else secrets.token_bytes(32)
