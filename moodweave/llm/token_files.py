@@ -120,6 +120,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "long", wante
     ids.  Only the frames of wanted documents are read and decompressed.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path")
+    tasks = 4 * max(1, files.rdd.getNumPartitions())  # several for each of the scan's, since files are dealt to them by chance
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,22 +129,20 @@ def read_token_files(spark: SparkSession, path: str, doc_id: str = "long", wante
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            for path, before in zip(batch["path"].to_pylist(), batch["before"].to_pylist(), strict=True):
                 file = _opened(path)
                 sizes = file.table["n_tokens"].to_numpy()
-                starts = np.cumsum(sizes) - sizes
+                starts = np.cumsum(sizes) - sizes + before
                 names = file.table["doc_id"].combine_chunks()
                 rows = np.arange(len(names)) if wanted is None else np.flatnonzero(
                     pa.compute.is_in(names, pa.array(wanted, names.type)).to_numpy(zero_copy_only=False))
                 for at in range(0, len(rows), 500):
                     part = rows[at:at + 500]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([path] * len(part), pa.string()), names.take(pa.array(part)), pa.array(starts[part]),
-                         pa.array(sizes[part]), pa.array([file.ids(int(r)).tobytes() for r in part], pa.binary())],
-                        ["path", "doc_id", "start", "n_tokens", "ids"])
+                        [names.take(pa.array(part)), pa.array(starts[part]), pa.array(sizes[part]),
+                         pa.array([file.ids(int(r)).tobytes() for r in part], pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
     # One short row for each file, in the order of their names.
     before = F.sum("total").over(Window.orderBy("path")) - F.col("total")
-    bases = files.mapInArrow(counted, "path string, total long").select("path", before.alias("before"))
-    found = files.mapInArrow(read, f"path string, doc_id {doc_id}, start long, n_tokens long, ids binary")
-    return found.join(bases, "path").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    placed = files.mapInArrow(counted, "path string, total long").select("path", before.alias("before"))
+    return placed.repartition(tasks, "path").mapInArrow(read, f"doc_id {doc_id}, start long, n_tokens long, ids binary")
