@@ -78,7 +78,7 @@ def _solved(diagonal: np.ndarray, off: np.ndarray, shifts: np.ndarray, right: np
         swap = np.abs(below[0]) > np.abs(row[0])
         upper[i], rest = np.where(swap, below, row), np.where(swap, row, below)
         right[i], right[i + 1] = np.where(swap, right[i + 1], right[i]), np.where(swap, right[i], right[i + 1])
-        upper[i, 0] = np.where(upper[i, 0] == 0, tiny, upper[i, 0])
+        upper[i, 0] = np.where(np.abs(upper[i, 0]) < tiny, tiny, upper[i, 0])
         factor = rest[0] / upper[i, 0]
         right[i + 1] -= factor * right[i]
         row = np.stack([rest[1] - factor * upper[i, 1], rest[2] - factor * upper[i, 2], zero])
@@ -114,7 +114,8 @@ def leading_eigenvectors(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np
 def usable(column: str) -> Column:
     """The vector, or null where it is null or empty or holds a null or non-finite entry."""
     value = F.col(column)
-    fine = F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v.cast("double")) & (F.abs(v.cast("double")) < float("inf")))
+    # Null entries make this null, and NaN is larger than any number.
+    fine = F.forall(value, lambda v: F.abs(v) < float("inf"))
     return F.when(F.coalesce(fine & (F.size(value) > 0), F.lit(False)), value)
 
 
