@@ -25,7 +25,7 @@ from moodweave.plans.classification import SUBJECT_ORDER
 from moodweave.session import join_path, scratch_path
 from moodweave.sources import schemas
 from moodweave.sources.readings import (
-    declared_names, read_catalog, read_feature_export, read_readings, with_quarantine_reason,
+    declared_names, read_catalog, read_csv_readings, read_feature_export, read_readings, with_quarantine_reason,
 )
 from moodweave.sources.stages import read_stage, write_overview, write_report, write_stage
 
@@ -51,6 +51,20 @@ def run_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFram
     return read_stage(spark, join_path(output_dir, "observations"), schemas.READINGS)
 
 
+def run_csv_ingest(spark: SparkSession, export: str, input_dir: str, output_dir: str) -> DataFrame:
+    """The same for an export in CSV text, a file or a folder, with the catalog of ``input_dir``.
+
+    Lines that do not fit the declared types go to ``quarantine`` as text.
+    The text is parsed once, into the table ``lines``.
+    """
+    checked = with_quarantine_reason(read_csv_readings(spark, export), read_catalog(spark, input_dir))
+    lines = write_stage(checked, join_path(output_dir, "lines"))
+    checked = read_stage(spark, lines, checked.schema)
+    write_stage(checked.where("reason IS NULL").drop("reason", "unreadable").dropDuplicates(["seq"]), join_path(output_dir, "observations"))
+    write_stage(checked.where("reason IS NOT NULL"), join_path(output_dir, "quarantine"))
+    return read_stage(spark, join_path(output_dir, "observations"), schemas.READINGS)
+
+
 def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated observation table written by the ingest job."""
     return run_ingest(spark, data_dir, scratch_path(spark, "ingest"))

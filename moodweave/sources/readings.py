@@ -8,8 +8,11 @@ rules live; every analysis starts from its output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from moodweave.session import join_path
 from moodweave.sources import schemas
@@ -21,6 +24,7 @@ WHITESPACE = " \t\n\r\f\u000b"
 REASON_MISSING_ID = "missing id"
 REASON_MISSING_TIME = "missing time"
 REASON_UNKNOWN_VARIABLE = "unknown variable"
+REASON_UNREADABLE = "unreadable line"
 
 
 def strip(c: Column | str) -> Column:
@@ -44,11 +48,32 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, join_path(data_dir, "readings.parquet"), schemas.READINGS)
 
 
+def read_csv_readings(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
+    """The readings export as CSV text with a header line, plus ``unreadable``.
+
+    ``path`` is a file or a folder of files.  Cells may be quoted and then hold
+    commas, doubled quotes and line breaks.  Empty cells and values that read
+    ``missing`` are null, blank ids and variables too.  ``unreadable`` holds
+    the text of a line that does not fit the declared types, else null.  A file
+    is read by one task, since a line break may lie inside a cell, so large
+    exports should come as many files.
+    """
+    text = T.StructField("unreadable", T.StringType())
+    rows = (spark.read.schema(T.StructType([*schemas.READINGS.fields, text])).option("columnNameOfCorruptRecord", "unreadable")
+            .option("header", True).option("enforceSchema", False).option("multiLine", True).option("escape", '"')
+            .option("nanValue", missing).csv(path))
+    return rows.withColumns({c: F.when(strip(c) != "", F.col(c)) for c in ("id", "variable")} | {"value": nan_to_null("value")})
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, join_path(data_dir, "variable_catalog.parquet"),
                       schemas.VARIABLE_CATALOG)
 
 
+def read_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, join_path(data_dir, "prompts.parquet"), schemas.PROMPTS)
+
+
 def read_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, join_path(data_dir, "feature_export.parquet"),
                       schemas.FEATURE_EXPORT)
@@ -65,14 +90,15 @@ def of_declared(df: DataFrame, catalog: DataFrame) -> DataFrame:
     return df.join(catalog.select("variable"), "variable", "left_semi").select(*df.columns)
 
 
-def normalise(readings: DataFrame) -> DataFrame:
-    """Trim id and variable and turn NaN into null, row by row."""
+def normalise(readings: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Trim id and variable and turn NaN into null, row by row; ``others`` are kept as they are."""
     return readings.select(
         "seq",
         strip("id").alias("id"),
         "time",
         strip("variable").alias("variable"),
         nan_to_null("value").alias("value"),
+        *others,
     )
 
 
@@ -101,10 +127,16 @@ def variable_readings(readings: DataFrame, variable: str = "mood") -> DataFrame:
 
 
 def with_quarantine_reason(readings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Normalised rows plus ``reason``: null for valid rows, else the first failed rule."""
+    """Normalised rows plus ``reason``: null for valid rows, else the first failed rule.
+
+    A column ``unreadable``, which only text exports have, is kept.
+    """
     flags = catalog.select("variable").distinct().withColumn("_known", F.lit(True))
-    rows = normalise(readings).join(flags, "variable", "left").select("seq", "id", "time", "variable", "value", "_known")
-    reason = (F.when(F.col("id").isNull(), F.lit(REASON_MISSING_ID))
+    text = [c for c in ("unreadable",) if c in readings.columns]
+    rows = normalise(readings, text).join(flags, "variable", "left").select("seq", "id", "time", "variable", "value", *text, "_known")
+    damaged = F.col("unreadable").isNotNull() if text else F.lit(False)
+    reason = (F.when(damaged, F.lit(REASON_UNREADABLE))
+              .when(F.col("id").isNull(), F.lit(REASON_MISSING_ID))
               .when(F.col("time").isNull(), F.lit(REASON_MISSING_TIME))
               .when(~F.coalesce(F.col("_known"), F.lit(False)), F.lit(REASON_UNKNOWN_VARIABLE)))
     return rows.withColumn("reason", reason).drop("_known")

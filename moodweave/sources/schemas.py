@@ -26,6 +26,14 @@ VARIABLE_CATALOG = T.StructType([
     T.StructField("levels", T.IntegerType(), True),
 ])
 
+# The log of self-report prompts sent to the subjects.
+PROMPTS = T.StructType([
+    T.StructField("prompt_id", T.LongType(), True),
+    T.StructField("id", T.StringType(), True),
+    T.StructField("sent", T.TimestampNTZType(), True),
+    T.StructField("closes", T.TimestampNTZType(), True),
+])
+
 # Saved labelled feature rows of an earlier wave.
 FEATURE_EXPORT = T.StructType([
     T.StructField("id", T.LongType(), True),

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("readings", "variable_catalog", "feature_export")
+TABLES = ("readings", "variable_catalog", "feature_export", "prompts")
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
