@@ -6,18 +6,19 @@ values, as ``numpy.percentile``, pandas and DuckDB's ``quantile_cont`` do.
 Spark's ``percentile`` aggregate keeps every value of a group in one hash map
 that cannot spill.  Here values are first counted per ``(group, value)`` (a
 shuffle spread over values, with map-side combining, so a hot group is split
-across tasks); then a running sum of counts over each group's *distinct*
-values locates the order statistics.  Memory per group is bounded by its
-number of distinct values, and the window sort spills when needed.
+across tasks); then running totals of the counts locate the order statistics.
+These go through ranges of values, so that no task holds a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodweave.operators.ordering import running_totals
+
 
 def value_counts_of(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``(keys..., value, cnt)`` over non-null values."""
@@ -27,13 +28,8 @@ def value_counts_of(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 def ranked_value_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Adds ``pos_start``/``pos_end`` (0-based, end exclusive) and the group size ``n``."""
-    ordered = Window.partitionBy(*keys).orderBy(value)
-    whole = Window.partitionBy(*keys)
-    return (counts
-            .withColumn("pos_end", F.sum("cnt").over(
-                ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("n", F.sum("cnt").over(whole))
-            .withColumn("pos_start", F.col("pos_end") - F.col("cnt")))
+    ranked = running_totals(counts, [value], keys, "cnt", before="pos_start", total="n")
+    return ranked.withColumn("pos_end", F.col("pos_start") + F.col("cnt"))
 
 
 def _value_at(value: str, pos: Column) -> Column:

@@ -74,7 +74,7 @@ FROM ordered
 
 def time_ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 80% of rows by time across subjects train, the latest 20% test."""
-    return splits.time_ordered_split(_features(spark, data_dir), TIME_ORDER).select(
+    return splits.ordered_split(_features(spark, data_dir), TIME_ORDER).select(
         *FEATURE_COLUMNS, "split")
 
 
