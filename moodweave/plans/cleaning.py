@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodweave.operators import cleaning as clean
 from moodweave.operators import stats
-from moodweave.operators.windows import rolling_quantiles as rolling_quantile_op
+from moodweave.operators.rolling_quantiles import rolling_quantiles as rolling_quantile_op
 from moodweave.plans.sql import STUDY_VARIABLES, VALID_CTE, sql_name
 from moodweave.session import scratch_path
 from moodweave.sources.readings import declared_names, load_valid, of_declared, read_catalog
