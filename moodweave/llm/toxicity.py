@@ -14,14 +14,14 @@ insult in a long text counts as much as in a short one.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from moodweave.llm.common import LETTERS, bytes_table, slices, stored, values
 
@@ -118,6 +118,22 @@ class LikelihoodRatio:
         return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.slope * (ratio - self.middle)))))
 
 
+def _packed(grams: dict[str, list[int]]) -> pa.RecordBatch:
+    """A row for each two letters that a context can end with, with its n-grams and their counts."""
+    parts: dict[str, list[str]] = {}
+    for g in grams:
+        parts.setdefault(g[-3:-1], []).append(g)
+    names = [zlib.compress("\n".join(sorted(p)).encode(), 1) for p in parts.values()]
+    counts = [zlib.compress(np.array([grams[g] for g in sorted(p)], np.int64).T.tobytes(), 1) for p in parts.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.string()), pa.array(names, pa.binary()), pa.array(counts, pa.binary())],
+                                      ["part", "ngrams", "counts"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray]]:
+    for names, counts in zip(values(batch["ngrams"]), values(batch["counts"]), strict=True):
+        yield zlib.decompress(names).decode().split("\n"), np.frombuffer(zlib.decompress(counts), np.int64).reshape(len(COUNTS), -1)
+
+
 def _ngrams_of(words: dict[tuple[int, bool], Counter]) -> pa.RecordBatch:
     grams: dict[str, list[int]] = {}
     for (column, in_curve), found in words.items():
@@ -128,8 +144,18 @@ def _ngrams_of(words: dict[tuple[int, bool], Counter]) -> pa.RecordBatch:
                     counts[column] += n
                     if not in_curve:
                         counts[column + 2] += n
-    columns = np.array(list(grams.values()), np.int64).reshape(-1, 4).T
-    return pa.RecordBatch.from_arrays([pa.array(list(grams), pa.string()), *map(pa.array, columns)], ["ngram", *COUNTS])
+    return _packed(grams)
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    grams: dict[str, list[int]] = {}
+    for batch in batches:
+        for names, counts in _unpacked(batch):
+            for g, more in zip(names, counts.T.tolist(), strict=True):
+                known = grams.get(g)
+                grams[g] = more if known is None else [x + y for x, y in zip(known, more, strict=True)]
+    if grams:
+        yield _packed(grams)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,53 +197,66 @@ def _ratio_column(model, value):
     return ratio
 
 
-def shared_model(ngrams: DataFrame) -> DataFrame:
-    """``(rest, low)``: the smoothed probability of the last letter of ``rest`` after the others.
+def _smoothed(ends: set[str], below: dict[str, float]) -> dict[str, float]:
+    """The probability of the last letter of each string after the others, by the number of letters that ``ends`` has before it.
 
-    It rests on the number of different letters before each string, over all
-    of ``ngrams``.  Each length builds on the one below.
+    ``below`` has those of all strings that are one letter shorter; without it, letters unseen are as likely as one more letter.
     """
-    ends = ngrams.select(F.explode(F.expr("transform(sequence(1, length(ngram) - 1), i -> substring(ngram, i))")).alias("e"))
-    context = Window.partitionBy(F.expr("left(rest, length(rest) - 1)"))
-    mass, kinds = F.sum("n").over(context), F.count("*").over(context)
-    own = stored(ends.distinct().groupBy(F.expr("substring(e, 2)").alias("rest")).agg(F.count("*").alias("n"))
-                 .select("rest", (F.greatest(F.lit(0.0), F.col("n") - SHARED_DISCOUNT) / mass).alias("own"),
-                         (SHARED_DISCOUNT * kinds / mass).alias("left"), kinds.alias("kinds")), "toxicity-letters")
-    level = own.where("length(rest) = 1").selectExpr("rest", "own + left / (kinds + 1) as low")
-    out = level = stored(level, "toxicity-shared")
-    for n in range(2, CONTEXT + 1):
-        below = level.withColumnRenamed("rest", "below")
-        level = stored(own.where(F.length("rest") == n).join(below, F.expr("substring(rest, 2) = below"))
-                       .selectExpr("rest", "own + left * low as low"), "toxicity-shared")
-        out = out.unionByName(level)
-    return out
-
-
-def log_ratios(ngrams: DataFrame) -> DataFrame:
-    """``(ngram, log, log_fit)`` for each n-gram of labelled documents, and for each context with ``UNSEEN``."""
-    labelled = ngrams.where("toxic + ordinary > 0").withColumn("context", F.expr("left(ngram, length(ngram) - 1)"))
-
-    def left(count: str) -> Column:
-        """The share of a context's count that the discount takes."""
-        return F.coalesce(F.try_divide(F.sum(F.least(F.lit(CLASS_DISCOUNT), F.col(count))), F.sum(count)), F.lit(1.0))
-
-    contexts = labelled.groupBy("context").agg(*(left(c).alias(f"left_{c}") for c in COUNTS),
-                                               *(F.sum(c).alias(f"sum_{c}") for c in COUNTS))
-    rest = contexts.select(F.concat("context", F.lit(UNSEEN)).alias("ngram"), F.expr("ln(left_toxic / left_ordinary)").alias("log"),
-                           F.expr("ln(left_toxic_fit / left_ordinary_fit)").alias("log_fit"))
-
-    def p(count: str) -> Column:
-        return (F.greatest(F.lit(0.0), F.col(count) - CLASS_DISCOUNT) / F.greatest(F.lit(1), F.col(f"sum_{count}"))
-                + F.col(f"left_{count}") * F.col("low"))
-
-    seen = (labelled.join(contexts, "context").join(shared_model(ngrams), F.expr("substring(ngram, 2) = rest"))
-            .select("ngram", F.ln(p("toxic") / p("ordinary")).alias("log"), F.ln(p("toxic_fit") / p("ordinary_fit")).alias("log_fit")))
-    return seen.unionByName(rest)
-
-
-@F.arrow_udf(LongType())
-def _keys(ngrams: pa.Array) -> pa.Array:
-    return pa.array(map(ngram_key, ngrams.to_pylist()), pa.int64())
+    before = Counter(e[1:] for e in ends)
+    mass, kinds = Counter(), Counter()
+    for rest, n in before.items():
+        mass[rest[:-1]] += n
+        kinds[rest[:-1]] += 1
+    return {rest: (max(0.0, n - SHARED_DISCOUNT) + SHARED_DISCOUNT * kinds[rest[:-1]] * (
+        below[rest[1:]] if below else 1 / (kinds[rest[:-1]] + 1))) / mass[rest[:-1]] for rest, n in before.items()}
+
+
+def log_ratios(ngrams: list[str], counts: np.ndarray, short: dict[str, float]) -> tuple[list[str], np.ndarray]:
+    """What each n-gram adds to the two ratios (all, and without the curve's documents), and each context with ``UNSEEN``.
+
+    ``ngrams`` are all whose contexts end with the same two letters, so that
+    every longer string their probabilities rest on is among them; ``short``
+    has the probabilities of strings of one and two letters.  What would add
+    the same without an entry has none.
+    """
+    low, level = dict(short), short
+    for n in range(4, CONTEXT + 2):
+        level = _smoothed({g[-n:] for g in ngrams if len(g) >= n}, level)
+        low |= level
+    counts = counts.astype(float)
+    contexts, place = np.unique([g[:-1] for g in ngrams], return_inverse=True)
+    total, taken = (np.stack([np.bincount(place, c) for c in x]) for x in (counts, np.minimum(counts, CLASS_DISCOUNT)))
+    left = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+    p = np.maximum(0, counts - CLASS_DISCOUNT) / np.maximum(1, total[:, place]) + left[:, place] * np.array([low[g[1:]] for g in ngrams])
+    # Counts up to the discount leave what an unseen letter gets.
+    kept = np.flatnonzero(counts.max(axis=0) > CLASS_DISCOUNT)
+    unseen = np.log(left[::2] / left[1::2])
+    known = np.flatnonzero((total[:2].sum(axis=0) > 0) & unseen.any(axis=0))
+    return ([ngrams[i] for i in kept] + [contexts[i] + UNSEEN for i in known],
+            np.concatenate([np.log(p[::2] / p[1::2])[:, kept], unseen[:, known]], axis=1))
+
+
+def _ratio_table(ngrams: DataFrame) -> pa.Table:
+    """``(key, log, log_fit)`` of the packed ``ngrams``."""
+
+    def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, _ in _unpacked(batch):
+                yield pa.RecordBatch.from_pydict({"e": pa.array(sorted({g[-3:] for g in names}), pa.string())})
+
+    three = {r.e for r in ngrams.select("ngrams", "counts").mapInArrow(endings, "e string").toLocalIterator()}
+    one = _smoothed({e[-2:] for e in three}, {})
+    short = one | _smoothed({e for e in three if len(e) == 3}, one)
+    shared = ngrams.sparkSession.sparkContext.broadcast(short)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for names, counts in _unpacked(batch):
+                found, logs = log_ratios(names, counts, shared.value)
+                yield pa.RecordBatch.from_arrays([pa.array(map(ngram_key, found), pa.int64()), *(pa.array(x.astype(np.float32)) for x in logs)],
+                                                 ["key", "log", "log_fit"])
+
+    return ngrams.select("ngrams", "counts").mapInArrow(compared, "key long, log float, log_fit float").toArrow()
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
@@ -233,10 +272,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
     curve = stored(chosen[0].unionByName(chosen[1]), "toxicity-curve")
     # Stored, the labels have a known size, and texts are only shuffled when these are too many to broadcast.
     marked = stored(labels.join(F.broadcast(curve.select("doc_id", F.lit(True).alias("in_curve"))), "doc_id", "left"), "toxicity-labels")
-    ngrams = stored(docs.join(marked, "doc_id", "left").select("text", "toxic", "in_curve")
-                    .mapInArrow(_count_ngrams, "ngram string, " + ", ".join(f"{c} long" for c in COUNTS))
-                    .groupBy("ngram").agg(*(F.sum(c).alias(c) for c in COUNTS)), "toxicity-ngrams")
-    table = log_ratios(ngrams).select(_keys("ngram").alias("key"), F.col("log").cast("float"), F.col("log_fit").cast("float")).toArrow()
+    parts = (docs.join(marked, "doc_id", "left").select("text", "toxic", "in_curve")
+             .mapInArrow(_count_ngrams, "part string, ngrams binary, counts binary"))
+    table = _ratio_table(stored(parts.repartition("part").mapInArrow(_merged, parts.schema), "toxicity-ngrams"))
     keys, logs, fit = (table[c].to_numpy() for c in ("key", "log", "log_fit"))
     model = LikelihoodRatio(keys, logs)
     shared = docs.sparkSession.sparkContext.broadcast(vars(LikelihoodRatio(keys, fit)))
