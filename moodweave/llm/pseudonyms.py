@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from calendar import monthrange
 from collections.abc import Callable, Iterator
 from datetime import date
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -55,9 +57,8 @@ class Cipher:
                 return value
 
 
-def _in_place(text: str, cipher: Cipher, label: str, back: bool, hexadecimal: bool = False) -> str:
-    """Permutes the letters and digits of ``text``, each within its own kind."""
-    kinds = (DIGITS + "abcdef",) if hexadecimal else (DIGITS, LOWER, UPPER)
+def _in_place(text: str, cipher: Cipher, label: str, back: bool, kinds: tuple[str, ...] = (DIGITS, LOWER, UPPER)) -> str:
+    """Permutes the characters of ``text`` that are in one of ``kinds``, each within its own."""
     alphabets = [next((k for k in kinds if c in k), "") for c in text]
     value, size = 0, 1
     for c, a in zip(text, alphabets, strict=True):
@@ -96,7 +97,9 @@ def _email(m: re.Match, c: Cipher, back: bool) -> str:
 def _credential(m: re.Match, c: Cipher, back: bool) -> str:
     value = m["secret"]
     is_hex = not value.strip(DIGITS + "abcdef")
-    return m["name"] + _in_place(value, c, "hex" if is_hex else "credential", back, is_hex)
+    if is_hex:
+        return m["name"] + _in_place(value, c, "hex", back, (DIGITS + "abcdef",))
+    return m["name"] + _in_place(value, c, "credential", back)
 
 
 def _access_key(m: re.Match, c: Cipher, back: bool) -> str:
@@ -134,6 +137,57 @@ def _date(m: re.Match, c: Cipher, back: bool) -> str | None:
     return _with_digits(m[0], digits)
 
 
+def _short_date(m: re.Match, c: Cipher, back: bool) -> str | None:
+    """Dates with one digit for the day or the month, which may come in either order.
+
+    The new date has as many digits in each place and can be read in the same order.
+    """
+    parts, marks = re.split(r"\D", m[0]), re.sub(r"[0-9]", "", m[0])
+    spans = [9 if len(x) == 1 else 31 for x in parts[:2]]
+
+    def order(first: int, second: int, year: int) -> int | None:
+        for i, (day, month) in enumerate(((first, second), (second, first))):
+            if 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]:
+                return i
+        return None
+
+    a, b, year = map(int, parts)
+    if not 1900 <= year <= 2099 or (known := order(a, b, year)) is None:
+        return None
+    while True:
+        value = c.permute(((year - 1900) * spans[0] + a - 1) * spans[1] + b - 1, 200 * spans[0] * spans[1], "short date", back)
+        rest, b = divmod(value, spans[1])
+        year, a = divmod(rest, spans[0])
+        a, b, year = a + 1, b + 1, year + 1900
+        if order(a, b, year) == known:
+            return f"{a:0{len(parts[0])}}{marks[0]}{b:0{len(parts[1])}}{marks[1]}{year}"
+
+
+def _long_address(m: re.Match, c: Cipher, back: bool) -> str | None:
+    """Version 6 addresses; clock times and names with colons are none."""
+    if len(re.findall("[0-9A-Fa-f]+", m[0])) < 3:
+        return None
+    try:
+        IPv6Address(m[0])
+    except ValueError:
+        return None
+    return _in_place(m[0], c, "long address", back, (DIGITS, "abcdef", "ABCDEF"))
+
+
+def _account(m: re.Match, c: Cipher, back: bool) -> str | None:
+    """International bank account numbers; country and length stay, the check digits fit the new number."""
+
+    def check(country: str, number: str) -> str:
+        return f"{98 - int(''.join(str(int(x, 36)) for x in number + country + '00')) % 97:02}"
+
+    plain = m[0].replace(" ", "")
+    if check(plain[:2], plain[4:]) != plain[2:4]:
+        return None
+    number = _in_place(plain[4:], c, "account", back)
+    new = iter(plain[:2] + check(plain[:2], number) + number)
+    return "".join(x if x == " " else next(new) for x in m[0])
+
+
 def _card(m: re.Match, c: Cipher, back: bool) -> str | None:
     digits = re.sub(r"\D", "", m[0])
     if check_digit(digits[:-1]) != digits[-1]:
@@ -149,20 +203,29 @@ def _phone(m: re.Match, c: Cipher, back: bool) -> str:
     return code + _with_digits(m[0][len(code):], _in_place(digits, c, "phone", back))
 
 
+def _abroad(m: re.Match, c: Cipher, back: bool) -> str | None:
+    """Numbers with a country code in other groupings."""
+    return _phone(m, c, back) if 8 <= len(re.findall("[0-9]", m[0])) <= 15 else None
+
+
 def _social(m: re.Match, c: Cipher, back: bool) -> str:
     return _in_place(m[0], c, "social security", back)
 
 
 #: Form of each kind of value, and how it is replaced (None: not valid, it stays).  The first form that fits wins.
 KINDS: dict[str, tuple[str, Callable]] = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "credential": (r"(?P<name>\b(?:password|passwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<secret>[A-Za-z0-9]{8,})", _credential),
+    "email": (r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
+    "credential": (r"(?P<name>\b(?:password|passwd|token|secret|api_?key)\b\s*[=:]\s*[\"']?)(?P<secret>[^\s\"'<>,;()]{8,})", _credential),
     "access_key": (r"\bAKIA[A-Z0-9]{16}\b", _access_key),
-    "address": (r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
-    "date": (r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\w)", _date),
-    "social": (r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
-    "card": (r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)", _card),
-    "phone": (r"(?P<code>\+\d{1,3}[ .-]?)?(?<!\w)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)", _phone),
+    "account": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _account),
+    "address": (r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w)", _address),
+    "long_address": (r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])", _long_address),
+    "date": (r"(?<!\w)(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?!\w)", _date),
+    "short_date": (r"(?<![\w/.])(?:[0-9]/[0-9]{1,2}|[0-9]{2}/[0-9]|[0-9]\.[0-9]{1,2}|[0-9]{2}\.[0-9])[/.][0-9]{4}(?!\w)", _short_date),
+    "social": (r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _social),
+    "card": (r"(?<!\w)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)", _card),
+    "phone": (r"(?P<code>\+[0-9]{1,3}[ .-]?)?(?<!\w)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?!\w)", _phone),
+    "abroad": (r"(?P<code>(?<!\w)\+[0-9]{1,3}[ .-]?)\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?!\w)", _abroad),
 }
 _FORMS = [(kind, re.compile(form), replace) for kind, (form, replace) in KINDS.items()]
 _ANY = re.compile("|".join(re.sub(r"\(\?P<\w+>", "(?:", form) for form, _ in KINDS.values()))

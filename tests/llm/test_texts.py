@@ -125,6 +125,26 @@ def test_pseudonyms_keep_form_link_equal_values_and_can_be_undone(spark):
     assert found == {1: new, 2: digits, 3: None, 4: "", 5: odd}
 
 
+@pytest.mark.parametrize("value", [
+    "jörg.k@mail.example.com", "hunter2-Long!x", "+44 20 7946 0958", "+4915112345678", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000",
+    "2001:db8:85a3::8A2e:370:7334", "1/5/1990", "31/1/1990", "5/31/1990", "9.11.2001"])
+def test_pseudonyms_of_further_forms(value):
+    # Made-up values in documentation ranges.
+    text = f"password: \"{value}\" end" if "!" in value else f"see {value}, end"
+    p = Pseudonymiser(b"key")
+    new, n = p.replace(text)
+    assert n == 1 and value not in new and p.replace(new, back=True) == (text, 1)
+    shape = str.maketrans("0123456789", "0" * 10)
+    assert len(new) == len(text) and [c for c in new.translate(shape) if not c.isalpha()] == [c for c in text.translate(shape) if not c.isalpha()]
+
+
+def test_pseudonyms_leave_other_numbers_and_long_runs_alone():
+    p = Pseudonymiser(b"key")
+    for text in ("at 12:30:45 in std::vector a::b", "١٢/٠٣/٢٠٢٠", "13/13/1990 3.5.12", "GB00 WEST 1234 5698 7654 32", "a1" * 500_000, " " * 1_000_000,
+                 "1" * 1_000_000, "a." * 500_000, "1:" * 500_000, "a@" * 300_000):
+        assert p.replace(text) == (text, 0)
+
+
 def test_toxicity_finds_unseen_forms_of_a_toxic_stem(spark):
     rng = random.Random(3)
     docs, labels = [], []
