@@ -23,8 +23,6 @@ from moodweave.llm.common import LETTERS, bytes_table, slices, stored, values
 MAX_ROWS_PER_LANGUAGE = 2_000
 #: Parts in which each language's documents are ranked for that choice.
 PARTS = 64
-#: Trigrams that a model keeps: the most frequent ones.
-MAX_TRIGRAMS = 200_000
 #: Steps of expectation-maximisation for a first order of the languages, and for each number of them.
 ROUGH_STEPS, STEPS = 2, 8
 #: Log-likelihood that each further language must gain, in logarithms of the number of words.
@@ -151,7 +149,7 @@ def learn(docs: DataFrame) -> LanguageModel:
     sample = docs.where("text is not null").join(F.broadcast(chosen), "doc_id").where("lang = _lang").select("text", "lang")
     counts = stored(sample.mapInArrow(_count_trigrams, "lang string, trigram string, n long")
                     .groupBy("lang", "trigram").agg(F.sum("n").alias("n")), "language-trigrams")
-    kept = counts.orderBy(F.desc("n"), "lang", "trigram").limit(MAX_TRIGRAMS).toPandas()
+    kept = counts.toPandas().sort_values(["n", "lang", "trigram"], ascending=[False, True, True])  # as many as the sample has
     languages = sorted(kept["lang"].unique())
     place = {lang: i for i, lang in enumerate(languages)}
     table: dict[str, np.ndarray] = {}

@@ -24,8 +24,6 @@ from moodweave.llm.common import slices, values
 
 #: Pages that the weights are counted on, at most.
 MAX_PAGES = 2_000
-#: Features that a model keeps: the most frequent ones.
-MAX_FEATURES = 50_000
 
 #: Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -47,10 +45,23 @@ OTHER_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcr
 #: Counts that these names have before any page is seen.
 PRIOR = 30.0
 
-_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>)""", re.S)
+# Quotes delimit a value only after "=".  Where the last one is never closed, the tag ends at the next ">".
+_TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)
+ (?:(?P<attributes>(?:[^>=]++|=(?:\s*+(?:"[^"]*+"|'[^']*+'))?+)*+)>|(?P<broken>[^>]*)>))""".replace("\n ", ""), re.S)
+_OPENED = re.compile("<[a-zA-Z/!?]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def closed(source: str) -> str:
+    """``source`` without a tag or comment at its end that is never closed."""
+    cut = _OPENED.search(source, source.rfind(">") + 1)
+    return source[:cut.start()] if cut else source
+
+
+def _attributes(tag: re.Match) -> str:
+    return tag["attributes"] or tag["broken"] or ""
+
+
 def _raw_end(source: str, tag: str, at: int) -> int:
     end = re.compile(f"</{tag}[^>]*>", re.I).search(source, at)
     return end.end() if end else len(source)
@@ -87,7 +98,7 @@ def silent_ends(source: str) -> dict[int, int]:
             for start in waiting:
                 ends.setdefault(start, m.start())
             waiting.clear()
-        if tag in VOID or m[3].endswith("/") and (tag == "svg" or depth["svg"]):
+        if tag in VOID or _attributes(m).endswith("/") and (tag == "svg" or depth["svg"]):
             continue
         if tag in RAW:
             at = _raw_end(source, tag, at)
@@ -112,7 +123,7 @@ class Page:
         self.open: list[tuple[str, int]] = []  # open elements and the block node each lies in
         self._run: list[str] = []
         self._linked = self._links = 0
-        self._read(source)
+        self._read(closed(source))
 
     def _node(self, parent: int, tag: str, words: set[str], features: list[str]) -> int:
         self.parent.append(parent)
@@ -172,7 +183,7 @@ class Page:
                 self._end_run()
                 if self.open and self.open[-1][0] == tag and tag in ("p", "li", "td", "th", "tr", "dt", "dd"):
                     self._close(tag)
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(m[3])) if m[3] else ""
+                names = " ".join(a or b or c for a, b, c in _NAMES.findall(_attributes(m)))
                 words = set(re.findall("[a-z]+", names.lower())) if names else set()
                 node = self._node(self._inside(), tag, words, [f"tag:{tag}", *(f"name:{w}" for w in words)])
                 if tag not in VOID:
@@ -283,8 +294,7 @@ def learn(pages: DataFrame) -> ContentModel:
     chosen = pages.where("page_id is not null").select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(MAX_PAGES).distinct()
     counts = (pages.where("html is not null").join(F.broadcast(chosen), "page_id").select("html")
               .mapInArrow(_count, "feature string, other long, content long")
-              .groupBy("feature").agg(F.sum("other").alias("other"), F.sum("content").alias("content"))
-              .orderBy(F.desc(F.col("other") + F.col("content")), "feature").limit(MAX_FEATURES).toPandas())
+              .groupBy("feature").agg(F.sum("other").alias("other"), F.sum("content").alias("content")).toPandas())
     rows = {f: (a, b) for f, a, b in zip(counts["feature"], counts["other"], counts["content"], strict=True)}
     edges = {f: rows.pop(f)[0] for f in list(rows) if f[0] in "01"}
     return ContentModel(rows, edges)

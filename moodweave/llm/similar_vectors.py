@@ -25,6 +25,11 @@ MAX_SAMPLE = 4_000
 LEADING = 0.25
 
 
+def scaled(x: np.ndarray) -> np.ndarray:
+    """The rows times powers of two that bring them near 1, so that no square overflows or vanishes; no digit changes."""
+    return np.ldexp(x, -np.frexp(np.abs(x).max(axis=1, keepdims=True))[1])
+
+
 def principal_axes(sample: np.ndarray) -> np.ndarray:
     """An orthonormal basis, largest variance first."""
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
@@ -87,7 +92,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     axes = {}
     sample = distinct.orderBy(F.xxhash64("key")).limit(MAX_SAMPLE).select("size", "embedding").toPandas()
     for size, part in sample.groupby("size"):
-        axes[size] = principal_axes(np.stack(part["embedding"]))
+        axes[size] = principal_axes(scaled(np.stack(part["embedding"])))
     shared = spark.sparkContext.broadcast(axes)
 
     tiles = distinct.groupBy("label", "size").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
@@ -97,7 +102,7 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
               .withColumns({"i": F.least("tile", "other"), "j": F.greatest("tile", "other")}))
 
     def compared(part: pa.Table) -> pa.Table:
-        data = np.array(part["embedding"].combine_chunks().values, float).reshape(part.num_rows, -1)
+        data = scaled(np.array(part["embedding"].combine_chunks().values, float).reshape(part.num_rows, -1))
         key, copies = part["key"].to_numpy(), part["copies"].to_numpy()
         first = part["tile"].to_numpy() == part["i"][0].as_py()
         x = np.flatnonzero(first)

@@ -4,6 +4,7 @@ import json
 import random
 
 import numpy as np
+import pytest
 
 from moodweave.llm import main_text
 from moodweave.llm.chat import chat_digests, format_chats, read_back
@@ -51,6 +52,20 @@ def test_silent_elements_hide_their_own_text_only():
         assert texts(f"<{tag}>") == ["Top"], tag
 
 
+@pytest.mark.parametrize(("source", "texts"), [
+    ('<p title="5" tall">First<p a=\'x>y\'>Second</p>', ["First", "Second"]), ('<p class="a>One</p><p>Two', ["One", "Two"]), ("<p>One<p>Two<a x", ["One", "Two"]),
+    ("<p>One <!-- <p>Two", ["One"]), ("<p>1 < 2 and 3 > 2", ["1 < 2 and 3 > 2"]), ("<p>One" + "<a x" * 250_000, ["One"]), ("<p>One" + "<a x=\"" * 100_001, ["One"]),
+    ("<p>One" + " " * 1_000_000 + "two", ["One two"]), ("<p>" + "a" * 1_000_000, ["a" * 1_000_000])])
+def test_malformed_and_very_long_markup(source, texts):
+    assert list(main_text.Page(source).texts.values()) == texts
+
+
+def test_vectors_of_extreme_length_link(spark):
+    rows = [(i, [scale, scale * 1.1], 1) for i, scale in enumerate((1e-200, 1.0, 1e200, 1e-308))] + [(9, [-1e200, 1e200], 1)]
+    found = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {0: (3, 0), 1: (3, 0), 2: (3, 0), 3: (3, 0), 9: (0, 9)}
+
+
 def test_similar_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 16))
