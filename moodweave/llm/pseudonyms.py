@@ -228,7 +228,8 @@ KINDS: dict[str, tuple[str, Callable]] = {
     "abroad": (r"(?P<code>(?<!\w)\+[0-9]{1,3}[ .-]?)\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){1,4}(?!\w)", _abroad),
 }
 _FORMS = [(kind, re.compile(form), replace) for kind, (form, replace) in KINDS.items()]
-_ANY = re.compile("|".join(re.sub(r"\(\?P<\w+>", "(?:", form) for form, _ in KINDS.values()))
+# No value starts inside a word, which rules most places out at once.
+_ANY = re.compile(r"(?<!\w)(?=[\w%+.:(-])(?:" + "|".join(re.sub(r"\(\?P<\w+>", "(?:", form) for form, _ in KINDS.values()) + ")")
 
 
 class Pseudonymiser:
