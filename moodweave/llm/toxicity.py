@@ -259,6 +259,29 @@ def _ratio_table(ngrams: DataFrame) -> pa.Table:
     return ngrams.select("ngrams", "counts").mapInArrow(compared, "key long, log float, log_fit float").toArrow()
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with their ``toxic`` of ``labels`` ``(doc_id, toxic)``: 1, 0, or null without a label.
+
+    The labels of 32 neighbouring ids share one number, two bits each.  Texts
+    therefore stay where they are up to a large number of labels, and are
+    shuffled only when even these numbers are too many for Spark to broadcast.
+    """
+    def block(doc_id):
+        return F.shiftright(doc_id.cast("long"), 5)
+
+    def bit(doc_id):
+        return (F.pmod(doc_id.cast("long"), F.lit(32)) * 2).cast("int")
+
+    at = F.col("doc_id")
+    mark = F.when(F.col("toxic") == 0, 1).otherwise(2).cast("long")
+    # Stored, the numbers have a known size, which Spark checks before it broadcasts them.
+    marks = stored(labels.groupBy(block(at).alias("_block")).agg(F.bit_or(F.call_function("shiftleft", mark, bit(at))).alias("_marks")),
+                   "toxicity-labels")
+    found = F.call_function("shiftright", F.col("_marks"), bit(at)).bitwiseAND(3)
+    return (docs.join(marks, block(at) == F.col("_block"), "left")
+            .withColumn("toxic", F.when(found >= 2, 1).when(found == 1, 0)).drop("_block", "_marks"))
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
     """Learn from all of ``docs`` ``(doc_id, text)``, with or without a label in ``labels``.
 
@@ -270,9 +293,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
     part = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(5)) == 0)
     chosen = [part.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_CURVE_ROWS) for c in (0, 1)]
     curve = stored(chosen[0].unionByName(chosen[1]), "toxicity-curve")
-    # Stored, the labels have a known size, and texts are only shuffled when these are too many to broadcast.
-    marked = stored(labels.join(F.broadcast(curve.select("doc_id", F.lit(True).alias("in_curve"))), "doc_id", "left"), "toxicity-labels")
-    parts = (docs.join(marked, "doc_id", "left").select("text", "toxic", "in_curve")
+    in_curve = F.broadcast(curve.select("doc_id", F.lit(True).alias("in_curve")))
+    parts = (with_labels(docs, labels).join(in_curve, "doc_id", "left").select("text", "toxic", "in_curve")
              .mapInArrow(_count_ngrams, "part string, ngrams binary, counts binary"))
     table = _ratio_table(stored(parts.repartition("part").mapInArrow(_merged, parts.schema), "toxicity-ngrams"))
     keys, logs, fit = (table[c].to_numpy() for c in ("key", "log", "log_fit"))
@@ -287,7 +309,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> LikelihoodRatio:
 def toxicity(docs: DataFrame, labels: DataFrame, learn_from=None, output: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``output``: the probability that its text is toxic.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or null); ``learn_from`` is a
+    ``labels`` has ``doc_id``, a whole number, and ``toxic`` (1, 0 or null); ``learn_from`` is a
     condition on ``doc_id`` for documents that may be learnt from.  Every row
     and column of ``docs`` is kept, except a former column named ``output``.
     Null and empty texts get the lowest score.  Without labels of both

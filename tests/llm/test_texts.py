@@ -10,7 +10,7 @@ from moodweave.llm.decontamination import contamination
 from moodweave.llm.pseudonyms import Pseudonymiser, check_digit, pseudonymise
 from moodweave.llm.similar_texts import drop_similar, similar_texts
 from moodweave.llm.token_counts import PieceCounter, symbols, token_counts
-from moodweave.llm.toxicity import toxicity
+from moodweave.llm.toxicity import toxicity, with_labels
 
 DOCS = "doc_id long, text string"
 CALM = ["the green house by the river", "rain fell over the quiet valley", "we read the paper at noon", "a small boat left the harbour"]
@@ -163,6 +163,16 @@ def test_toxicity_finds_unseen_forms_of_a_toxic_stem(spark):
     assert found[1000] == found[1001] < 0.1 < found[1002]
 
 
+def test_labels_reach_their_own_documents(spark):
+    ids = [None, -(2**63), -33, -32, -1, *range(70), 2**40 + 31, 2**63 - 1]
+    labels = {i: i % 2 for i in ids if i is not None and i % 3}
+    docs = spark.createDataFrame([(i, "") for i in ids + [5, 5]], DOCS)
+    known = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    found = [(r.doc_id, r.toxic) for r in with_labels(docs, known).collect()]
+    assert sorted(found, key=repr) == sorted(((i, labels.get(i)) for i in ids + [5, 5]), key=repr)
+    assert with_labels(docs, known.limit(0)).where("toxic is null").count() == len(ids) + 2
+
+
 def test_toxicity_learns_from_every_labelled_document(spark):
     ids = [r.id for r in spark.range(7000).selectExpr("id", "xxhash64(id) as h").orderBy("h").collect()]
     docs, labels = [(9000, "a flimbrook by the river"), (9001, "the paper by the river")], []
