@@ -49,15 +49,26 @@ def words_of(text: str | None) -> set[bytes]:
     return set((text or "").lower().encode("utf-8", "replace").translate(_TABLE).split())
 
 
-def spelling(word: bytes) -> Iterator[str]:
-    """Each letter with the context before it; ``^`` starts a word and ``$`` ends it."""
-    s = "^" + word.decode("utf-8", "replace") + "$"
-    for i in range(2, len(s) + 1):
-        yield s[max(0, i - CONTEXT - 1):i]
+def spelt(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words in one string, ``^`` before and ``$`` after each.
+
+    With it go the start of each word and, for each letter, its place in the
+    word, the hash of the context before it, and that of context and letter.
+    """
+    marked = ["^" + w.decode("utf-8", "replace") + "$" for w in words]
+    line = "".join(marked)
+    codes = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
+    starts = np.cumsum(lengths) - lengths
+    at = np.arange(len(codes)) - np.repeat(starts, lengths)
+    factor, context = np.uint64(_FACTOR), np.zeros(len(codes), np.uint64)
+    for back in range(CONTEXT, 0, -1):
+        context = np.where(at >= back, context * factor + np.roll(codes, back), context)
+    return line, starts, at, context, (context * factor + codes).view(np.int64)
 
 
 def ngram_key(ngram: str) -> int:
-    """A signed 64-bit hash, the same as in ``LikelihoodRatio.words``."""
+    """A signed 64-bit hash, the same as in ``spelt``."""
     key = 0
     for c in ngram:
         key = (key * _FACTOR + ord(c)) % 2**64
@@ -83,17 +94,10 @@ class LikelihoodRatio:
     def words(self, words: list[bytes]) -> list[float]:
         if not len(self.keys) or not words:
             return [0.0] * len(words)
-        spelt = ["^" + w.decode("utf-8", "replace") + "$" for w in words]
-        codes = np.frombuffer("".join(spelt).encode("utf-32-le"), "<u4").astype(np.uint64)
-        lengths = np.fromiter(map(len, spelt), np.int64, len(spelt))
-        starts = np.cumsum(lengths) - lengths
-        at = np.arange(len(codes)) - np.repeat(starts, lengths)
-        factor, context = np.uint64(_FACTOR), np.zeros(len(codes), np.uint64)
-        for back in range(CONTEXT, 0, -1):
-            context = np.where(at >= back, context * factor + np.roll(codes, back), context)
-        seen, logs = self._find((context * factor + codes).view(np.int64))
+        _, starts, _, context, keys = spelt(words)
+        seen, logs = self._find(keys)
         rest = np.flatnonzero(~seen)
-        known, unseen = self._find((context[rest] * factor + np.uint64(ord(UNSEEN))).view(np.int64))
+        known, unseen = self._find((context[rest] * np.uint64(_FACTOR) + np.uint64(ord(UNSEEN))).view(np.int64))
         logs[rest] = np.where(known, unseen, 0)
         logs[starts] = 0  # the start of a word is given
         return np.add.reduceat(logs.astype(float), starts).tolist()
@@ -135,16 +139,23 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list[str], np.ndarray]]:
 
 
 def _ngrams_of(words: dict[tuple[int, bool], Counter]) -> pa.RecordBatch:
-    grams: dict[str, list[int]] = {}
+    place = {w: i for i, w in enumerate(set().union(*words.values()))}
+    counts = np.zeros((len(COUNTS), len(place)))
     for (column, in_curve), found in words.items():
-        for word, n in found.items():
-            for g in spelling(word):
-                counts = grams.setdefault(g, [0, 0, 0, 0])
-                if column >= 0:
-                    counts[column] += n
-                    if not in_curve:
-                        counts[column + 2] += n
-    return _packed(grams)
+        if column >= 0:
+            at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
+            n = np.fromiter(found.values(), np.int64, len(found))
+            counts[column, at] += n
+            if not in_curve:
+                counts[column + 2, at] += n
+    line, starts, at, _, keys = spelt(list(place))
+    word = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(line)))
+    letters = np.flatnonzero(at)  # the start of a word is given
+    _, first, same = np.unique(keys[letters], return_index=True, return_inverse=True)
+    sums = np.stack([np.bincount(same, c[word[letters]]) for c in counts]).astype(np.int64)
+    ends = letters[first]
+    begins = ends - np.minimum(at[ends], CONTEXT)
+    return _packed({line[b:e + 1]: n for b, e, n in zip(begins.tolist(), ends.tolist(), sums.T.tolist(), strict=True)})
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
