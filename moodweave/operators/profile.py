@@ -59,10 +59,15 @@ def _long_form(df: DataFrame, cols: Sequence[str], name: str = "column_name") ->
         for c in cols])).alias("_kv")).select(f"_kv.{name}", "_kv.value")
 
 
+def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of all columns with a numeric type, in table order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column."""
     if cols is None:
-        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+        cols = numeric_columns(df)
     long = _long_form(df, cols)
     moments = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),

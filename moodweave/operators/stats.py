@@ -261,6 +261,28 @@ def correlation_matrix(wide: DataFrame, cols: Sequence[str], with_pairs: bool =
     return out
 
 
+def aligned_correlation(df: DataFrame, keys: Sequence[str] = ("id", "time")) -> DataFrame:
+    """``(a, b, pairs, corr)`` of every two variables of ``df``, aligned on ``keys``.
+
+    A variable counts with the mean of its non-null values at a key.  Only
+    variables that meet at a key are multiplied, so work follows the readings
+    and the plan stays the same for any number of variables.  Variables that
+    never meet get a row with 0 pairs and a null ``corr``.
+    """
+    means = (df.where(F.col("value").isNotNull()).select(*keys, "variable", "value").repartition(*keys)
+             .groupBy(*keys, "variable").agg(F.avg("value").alias("v")))
+    met = means.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("variable", "v"))).alias("_all")).where(F.size("_all") > 1)
+    met = met.select("_all", F.posexplode("_all").alias("_at", "_a"))
+    met = met.select("_a", F.explode(F.slice("_all", F.col("_at") + 2, F.size("_all"))).alias("_b"))
+    sums = met.groupBy(F.col("_a.variable").alias("a"), F.col("_b.variable").alias("b")).agg(
+        F.count(F.lit(1)).alias("pairs"), pearson("_a.v", "_b.v").alias("corr"))
+    names = df.agg(F.array_sort(F.collect_set("variable")).alias("_names"))
+    every = names.select("_names", F.posexplode("_names").alias("_at", "a"))
+    every = every.select("a", F.explode(F.slice("_names", F.col("_at") + 2, F.size("_names"))).alias("b"))
+    return every.join(sums, ["a", "b"], "left").select(
+        "a", "b", F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"), F.when(F.col("pairs") >= 2, F.col("corr")).alias("corr"))
+
+
 def pivot_variables(df: DataFrame, variables: Sequence[str], names: Sequence[str] | None = None,
                     keys: Sequence[str] = ("id", "time")) -> DataFrame:
     """Long to wide: one row per key, the mean of each variable's non-null values.

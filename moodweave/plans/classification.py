@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodweave.functions.classes import discretize
 from moodweave.operators import models
 from moodweave.operators import profile as prof
-from moodweave.operators import splits
+from moodweave.operators import splits, stats
 from moodweave.plans.sql import ORDERED_FEATURES_CTE
 from moodweave.sources.readings import read_feature_export
 from moodweave.sources.schemas import FEATURE_COLUMNS, MODEL_FEATURES
@@ -57,6 +57,38 @@ DESCRIBE_FEATURES_SQL = "\nUNION ALL\n".join(
     for c in NUMERIC_FEATURE_COLUMNS)
 
 
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every two numeric columns, to see which features carry the target.
+
+    Rows in which either value is null or NaN are left out of that pair only.
+    """
+    table = _features(spark, data_dir)
+    cols = prof.numeric_columns(table)
+    values = table.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in cols])
+    return stats.correlation_matrix(values, cols)
+
+
+FEATURE_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS a, '{b}' AS b, CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 "
+    f"THEN corr({a}, {b}) END AS corr FROM feature_export WHERE NOT isnan({a}::DOUBLE) AND NOT isnan({b}::DOUBLE)"
+    for a in NUMERIC_FEATURE_COLUMNS for b in NUMERIC_FEATURE_COLUMNS if a < b)
+
+
+def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mood class of every feature row as a name and as the network's target vector."""
+    rows = _features(spark, data_dir).select("id", "datetime", "mood_class")
+    return models.encode_labels(rows)
+
+
+ENCODE_LABELS_SQL = """
+SELECT id, datetime, mood_class,
+       CASE mood_class WHEN 0 THEN 'Low' WHEN 1 THEN 'Medium' WHEN 2 THEN 'High' END AS class_name,
+       CASE mood_class WHEN 0 THEN [1.0, 0.0, 0.0]::DOUBLE[] WHEN 1 THEN [0.0, 1.0, 0.0]::DOUBLE[]
+                       WHEN 2 THEN [0.0, 0.0, 1.0]::DOUBLE[] END AS label
+FROM feature_export
+"""
+
+
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """First 80% of rows in subject-then-time order train, the rest test."""
     return splits.ordered_split(_features(spark, data_dir), SUBJECT_ORDER).select(
@@ -146,10 +178,10 @@ def network_predictions(spark: SparkSession, data_dir: str):
     z = models.standardize(fe, MODEL_FEATURES, prefix="z_")
     zcols = [f"z_{c}" for c in MODEL_FEATURES]
     split = splits.random_split(z, 0.2, 42)
-    train = split.where(F.col("split") == "train")
+    train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test")
-    model = models.neural_network(train, cols=zcols)
-    return model, models.predict_network(model, test, zcols)
+    model, temperature = models.calibrated_network(train, zcols)
+    return model, models.predict_network(model, test, zcols, temperature)
 
 
 def neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

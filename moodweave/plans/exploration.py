@@ -33,6 +33,12 @@ def measured_variables(catalog: DataFrame) -> list[str]:
     return [r[0] for r in rows]
 
 
+def measured_correlation(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Correlations of all catalog variables without answer levels that have observations."""
+    measured = catalog.where(F.col("levels").isNull()).select("variable")
+    return stats.aligned_correlation(observations.join(measured, "variable", "left_semi"))
+
+
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean mood per calendar date, pooled over subjects."""
     return prof.daily_mean(_mood(spark, data_dir))
@@ -383,12 +389,7 @@ FROM valid WHERE variable IN ({sql_list(STUDY_MEASURED)}) GROUP BY id, time
 
 def variable_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each pair of measured variables aligned on subject and exact time."""
-    valid = load_valid(spark, data_dir)
-    declared = measured_variables(read_catalog(spark, data_dir))
-    present = set(stats.values_of(valid, "variable"))
-    variables = sorted(v for v in declared if v in present)
-    wide = stats.pivot_variables(valid, variables)
-    return stats.correlation_matrix(wide, variables, with_pairs=True)
+    return measured_correlation(load_valid(spark, data_dir), read_catalog(spark, data_dir))
 
 
 VARIABLE_CORRELATION_SQL = f"""

@@ -85,12 +85,8 @@ def run_profiling(spark: SparkSession, input_dir: str, output_dir: str,
     write_stage(stats.histogram(observations, target=None), join_path(output_dir, "histograms"))
     write_stage(stats.value_counts(observations), join_path(output_dir, "value_counts"))
     write_stage(stats.skewness(observations), join_path(output_dir, "skewness"))
-    measured = exploration.measured_variables(read_catalog(spark, input_dir))
-    present = set(stats.values_of(observations, "variable"))
-    variables = sorted(v for v in measured if v in present)
-    corr = stats.correlation_matrix(stats.pivot_variables(observations, variables), variables,
-                                    with_pairs=True)
-    write_stage(corr, join_path(output_dir, "correlations"))
+    write_stage(exploration.measured_correlation(observations, read_catalog(spark, input_dir)),
+                join_path(output_dir, "correlations"))
     mood = observations.where(F.col("variable") == "mood")
     write_stage(prof.daily_mean(mood), join_path(output_dir, "daily_mood"))
     box = stats.box_stats(mood.withColumn("position", day_of_week("time")), ["position"])

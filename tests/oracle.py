@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("readings", "variable_catalog", "feature_export", "prompts")
@@ -27,6 +28,8 @@ def spark_frame(df) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return str([float(x) for x in v])
     if v is None:
         return None
     if isinstance(v, float) and math.isnan(v):

@@ -12,6 +12,8 @@ from tests.oracle import assert_same
 SQL_CASES = [
     (q.feature_preview, q.FEATURE_PREVIEW_SQL, ["position"]),
     (q.describe_features, q.DESCRIBE_FEATURES_SQL, ["column_name"]),
+    (q.feature_correlation, q.FEATURE_CORRELATION_SQL, ["a", "b"]),
+    (q.encode_labels, q.ENCODE_LABELS_SQL, None),
     (q.ordered_split, q.ORDERED_SPLIT_SQL, None),
     (q.time_ordered_split, q.TIME_ORDERED_SPLIT_SQL, None),
     (q.standardize_features, q.STANDARDIZE_FEATURES_SQL, None),
@@ -56,6 +58,26 @@ def test_forest_beats_majority(spark, mid_dir):
     assert cm.agg(F.sum("count")).first()[0] == test.count()
 
 
+def test_unknown_classes_have_no_label(spark):
+    df = spark.createDataFrame([(c,) for c in (None, -1, 0, 2, 3)], "mood_class int")
+    found = {r.mood_class: (r.class_name, r.label) for r in models.encode_labels(df).collect()}
+    assert found == {None: (None, None), -1: (None, None), 3: (None, None), 0: ("Low", [1, 0, 0]), 2: ("High", [0, 0, 1])}
+
+
+def test_temperature_moves_sure_but_wrong_probabilities(spark):
+    # Right in three of four rows, so 0.75 is what the model may claim.
+    rows = [([0.998, 0.001, 0.001], 1 if i % 4 == 0 else 0) for i in range(4000)]
+    pred = spark.createDataFrame(rows, "probability array<double>, mood_class int")
+    t = models.fit_temperature(pred)
+    claimed = pred.select(models.tempered(F.col("probability"), t)).first()[0]
+    assert abs(claimed[0] - 0.75) < 0.1 and abs(sum(claimed) - 1) < 1e-9
+    assert models.fit_temperature(pred.limit(0)) == 1
+
+
+def test_network_loss_stays_below_that_of_guessing_on_few_rows(spark, small_dir):
+    assert q.network_validation(spark, small_dir).first()["loss"] < math.log(3)
+
+
 def test_network_validation_quality(spark, mid_dir):
     v = q.network_validation(spark, mid_dir).first()
     n = q._features(spark, mid_dir).count()
