@@ -25,6 +25,9 @@ TARGET_BINS = 10
 # Curve points of a density estimate.
 KDE_POINTS = 200
 
+# Beyond this many bandwidths exp(-z * z / 2) is exactly 0 in double precision.
+KERNEL_REACH = 39
+
 # Whisker reach in IQRs for box statistics.
 WHISKER_IQR = 1.5
 
@@ -128,8 +131,9 @@ def kde_curve(df: DataFrame, target: str | None = "mood", points: int = KDE_POIN
 
     ``density(x) = sum_v exp(-((x - v) / h)^2 / 2) / (n h sqrt(2 pi))`` and
     ``scaled = density * n * (max - min) / bins``.  Values are first counted
-    per distinct value, then each count row feeds every curve point; partial
-    aggregation keeps the shuffle at one row per task and curve point.
+    per distinct value, then each count row feeds the curve points at which
+    its kernel is not 0; partial aggregation keeps the shuffle at one row per
+    task and curve point.
     """
     plan = bin_plan(moments(df, ["variable"]), target)
     plan = plan.where((F.col("n") >= 2) & (F.col("std") > 0)).select(
@@ -137,18 +141,18 @@ def kde_curve(df: DataFrame, target: str | None = "mood", points: int = KDE_POIN
         (F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
     counts = value_counts_of(df, ["variable"], "value").join(F.broadcast(plan), "variable")
     step = (F.col("max") - F.col("min")) / (points - 1)
-    pts = counts.select("variable", "value", "cnt", "h", "min", "max", "n", "bins",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    left, reach = F.col("value") - F.col("min"), KERNEL_REACH * F.col("h")
+    near = counts.withColumns({
+        "_from": F.greatest(F.lit(0), F.ceil((left - reach) / step)).cast("int"),
+        "_to": F.least(F.lit(points - 1), F.floor((left + reach) / step)).cast("int")}).where("_from <= _to")
+    pts = near.select("variable", "value", "cnt", "h", "min", "max", F.explode(F.sequence("_from", "_to")).alias("point"))
     x = F.col("min") + F.col("point") * step
     z = (x - F.col("value")) / F.col("h")
-    kernel = F.col("cnt") * F.exp(-z * z / 2)
-    dens = pts.groupBy("variable", "point").agg(
-        F.sum(kernel).alias("_k"), F.first(x).alias("x"), F.first("h").alias("h"),
-        F.first("n").alias("n"), F.first("min").alias("min"), F.first("max").alias("max"),
-        F.first("bins").alias("bins"))
+    sums = pts.groupBy("variable", "point").agg(F.sum(F.col("cnt") * F.exp(-z * z / 2)).alias("_k"))
+    curve = plan.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")).join(sums, ["variable", "point"], "left")
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
-    density = F.col("_k") / norm
-    return dens.select(
+    density = F.coalesce("_k", F.lit(0.0)) / norm
+    return curve.withColumn("x", x).select(
         "variable", F.col("point").cast("int").alias("point"), "x", density.alias("density"),
         (density * F.col("n") * (F.col("max") - F.col("min")) / F.col("bins")).alias("scaled"))
 

@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 
 from moodweave.functions.calendar import day_of_week
 from moodweave.operators import cleaning as clean
-from moodweave.operators import features as feat
 from moodweave.operators import models
 from moodweave.operators import profile as prof
 from moodweave.operators import splits
 from moodweave.operators import stats
-from moodweave.plans import exploration, profiling
+from moodweave.plans import exploration, saved_tables
 from moodweave.plans.classification import SUBJECT_ORDER
 from moodweave.session import join_path, scratch_path
 from moodweave.sources import schemas
 from moodweave.sources.readings import (
     declared_names, read_catalog, read_csv_readings, read_feature_export, read_readings, with_quarantine_reason,
 )
-from moodweave.sources.stages import read_stage, write_overview, write_report, write_stage
+from moodweave.sources.stages import read_stage, write_stage
 
 CLEANED_COLUMNS = ["variable", "value", "id", "month", "day", "hour", "minute", "second", "datetime",
                    "day_of_week", "time_of_day", "is_weekend", "seq"]
@@ -78,10 +77,8 @@ def run_profiling(spark: SparkSession, input_dir: str, output_dir: str,
     behind the distribution, correlation and mood charts."""
     if observations is None:
         observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
-    summary = prof.dataset_summary(observations)
-    write_overview(profiling.overview_lines(summary), join_path(output_dir, "dataset_overview"))
-    formatted = profiling.format_statistics(prof.variable_stats(observations))
-    write_report(formatted, join_path(output_dir, "variable_statistics"), profiling.STATISTICS_HEADER)
+    saved_tables.save_overview(observations, output_dir)
+    statistics = saved_tables.save_statistics(observations, output_dir)
     write_stage(stats.histogram(observations, target=None), join_path(output_dir, "histograms"))
     write_stage(stats.value_counts(observations), join_path(output_dir, "value_counts"))
     write_stage(stats.skewness(observations), join_path(output_dir, "skewness"))
@@ -91,20 +88,13 @@ def run_profiling(spark: SparkSession, input_dir: str, output_dir: str,
     write_stage(prof.daily_mean(mood), join_path(output_dir, "daily_mood"))
     box = stats.box_stats(mood.withColumn("position", day_of_week("time")), ["position"])
     write_stage(box, join_path(output_dir, "mood_by_weekday"))
-    return read_stage(spark, join_path(output_dir, "variable_statistics"), fmt="csv")
+    return statistics
 
 
 def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-variable statistics in the saved text format, after writing every
     profiling table to a fresh folder."""
-    out = scratch_path(spark, "profiling")
-    run_profiling(spark, data_dir, out)
-    stats_csv = read_stage(spark, join_path(out, "variable_statistics"), fmt="csv")
-    names = ["variable", "type", "records", "missing_pct", "min", "max", "mean", "median",
-             "std_dev", "unique_values", "most_frequent"]
-    renamed = stats_csv.toDF(*names)
-    return renamed.withColumn("records", F.col("records").cast("long")) \
-        .withColumn("unique_values", F.col("unique_values").cast("long"))
+    return saved_tables.untitled_statistics(run_profiling(spark, data_dir, scratch_path(spark, "profiling")))
 
 
 # ---------------------------------------------------------------- cleaning
@@ -129,12 +119,7 @@ def run_cleaning(spark: SparkSession, input_dir: str, output_dir: str,
     if observations is None:
         observations = run_ingest(spark, input_dir, join_path(output_dir, "ingest"))
     catalog = read_catalog(spark, input_dir)
-    cleaned = clean.clean_observations(observations)
-    with_missing = join_path(output_dir, "cleaned_with_missing")
-    write_stage(cleaned, with_missing)
-    cleaned = read_stage(spark, with_missing)
-    write_stage(prof.column_profile(cleaned), join_path(output_dir, "missing_by_column"))
-    write_stage(prof.missing_by_subject(observations), join_path(output_dir, "missing_by_subject"))
+    cleaned = saved_tables.save_cleaned(observations, output_dir)
 
     series = _as_series(cleaned)
     imputed = clean.knn_impute(series, clean.KNN_K)
@@ -198,11 +183,7 @@ def run_classification(spark: SparkSession, cleaned_path: str, output_dir: str)
     cleaned = read_stage(spark, cleaned_path)
     mood = cleaned.where(F.col("variable_mood")).select(
         "seq", "id", F.col("datetime").alias("time"), "value")
-    features = feat.temporal_features(mood)
-    write_stage(features, join_path(output_dir, "temporal_features_5day"))
-    labelled = feat.labelled_features(read_stage(spark, join_path(output_dir, "temporal_features_5day")))
-    write_stage(labelled, join_path(output_dir, "temporal_features_5day_class"))
-    labelled = read_stage(spark, join_path(output_dir, "temporal_features_5day_class"))
+    labelled = saved_tables.save_labelled(saved_tables.save_features(mood, output_dir), output_dir)
     order = ["id", "datetime", "seq"]
     return _report_both(spark, labelled, output_dir, order)
 

@@ -1,7 +1,11 @@
 """Exploration queries against their plain-SQL statements."""
 
+import math
+
+import numpy as np
 import pytest
 
+from moodweave.operators import stats
 from moodweave.plans import exploration as q
 from tests.oracle import assert_same
 
@@ -53,3 +57,14 @@ def test_wide_and_pair_tables(spark, which, query, sql, key):
     d = study_dir(which)
     # The odd copy stores its catalog rows shuffled, which reorders pivoted columns.
     assert_same(query(spark, d), sql, d, key, rel=1e-7, abs_=1e-9, by_name=True)
+
+
+def test_density_of_far_values_is_zero_between_them(spark):
+    rows = [("far", float(v)) for v in [0.0] * 5000 + [0.001] * 5000 + [1e6]]
+    curve = {r.point: r for r in stats.kde_curve(spark.createDataFrame(rows, "variable string, value double"), "far").collect()}
+    h = np.std([v for _, v in rows], ddof=1) * len(rows) ** -0.2
+    assert sorted(curve) == list(range(200))
+    for r in curve.values():
+        z = (r.x - np.array([v for _, v in rows])) / h
+        assert math.isclose(r.density, np.exp(-z * z / 2).sum() / (len(rows) * h * math.sqrt(2 * math.pi)), rel_tol=1e-9, abs_tol=1e-300)
+    assert curve[100].density == 0 < curve[199].density
