@@ -1,7 +1,7 @@
 """Streaming jobs run over a study folder until they have caught up.
 
-Each function streams the folder's ``readings*.parquet`` files with an
-``availableNow`` trigger, keeps its checkpoint and outputs in a new folder
+Each function streams the folder's ``readings*.parquet``, files or folders of
+files, with an ``availableNow`` trigger, keeps its checkpoint and outputs in a new folder
 below the session's shared checkpoint directory, and returns the resulting
 table.  The same jobs run continuously with ``available_now=False``.
 """
@@ -14,7 +14,9 @@ from moodweave.session import join_path, scratch_path
 from moodweave.sources.readings import read_catalog
 from moodweave.streaming import aggregates, ingest, rolling
 
-READINGS_PATTERN = "readings*.parquet"
+# Tables of readings in a study folder, and which of their files to stream.
+READINGS_TABLES = "readings*.parquet"
+EVERY_FILE = "*"
 
 
 def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +24,7 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-ingest")
     out = join_path(root, "out")
     ingest.ingest(spark, data_dir, read_catalog(spark, data_dir), out, join_path(root, "checkpoint"),
-                  READINGS_PATTERN)
+                  READINGS_TABLES)
     return ingest.read_validated(spark, out)
 
 
@@ -30,7 +32,7 @@ def stream_daily_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily pooled mood mean kept by a streaming aggregation."""
     root = scratch_path(spark, "stream-daily-mood")
     out = join_path(root, "out")
-    aggregates.daily_mood(spark, data_dir, out, join_path(root, "checkpoint"), READINGS_PATTERN)
+    aggregates.daily_mood(spark, join_path(data_dir, READINGS_TABLES), out, join_path(root, "checkpoint"), EVERY_FILE)
     return aggregates.read_daily_mood(spark, out)
 
 
@@ -39,7 +41,7 @@ def stream_variable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-variable-counts")
     out = join_path(root, "out")
     aggregates.variable_counts(spark, data_dir, read_catalog(spark, data_dir), out,
-                               join_path(root, "checkpoint"), READINGS_PATTERN)
+                               join_path(root, "checkpoint"), READINGS_TABLES)
     return aggregates.read_variable_counts(spark, out)
 
 
@@ -47,5 +49,5 @@ def stream_rolling_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-day rolling mood statistics maintained from a readings stream."""
     root = scratch_path(spark, "stream-rolling-mood")
     out = join_path(root, "out")
-    rolling.rolling_mood(spark, data_dir, out, join_path(root, "checkpoint"), READINGS_PATTERN)
+    rolling.rolling_mood(spark, data_dir, out, join_path(root, "checkpoint"), READINGS_TABLES)
     return rolling.read_rolling_mood(spark, out)

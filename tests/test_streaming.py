@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from moodweave.plans import exploration, features, profiling
+from moodweave.plans import exploration, features, profiling, streams
+from moodweave.sources import schemas
 from moodweave.sources.readings import load_valid, read_catalog
 from moodweave.streaming import aggregates, ingest, rolling
 from tests.oracle import spark_frame
@@ -102,3 +104,17 @@ def test_bucket_count_follows_source_rows():
     assert buckets_for_rows(ROWS_PER_BUCKET + 1) == 2
     assert buckets_for_rows(5 * ROWS_PER_BUCKET) == 8
     assert buckets_for_rows(10 ** 18) == MAX_BUCKETS
+
+
+@pytest.mark.parametrize(("query", "batch", "key"), [
+    (streams.stream_daily_mood, exploration.daily_mean, "date"),
+])
+def test_study_whose_readings_are_a_folder_of_files(spark, tmp_path, query, batch, key):
+    study = str(tmp_path)
+    rows = [(i, f"s{i % 3}", datetime(2014, 3, 1 + i % 9, 8), "mood", float(i % 7)) for i in range(60)]
+    readings = spark.createDataFrame(rows + rows[:5], schemas.READINGS)
+    readings.repartition(3).write.parquet(f"{study}/readings.parquet")
+    spark.createDataFrame([("mood", "self", "mood", "score", 1.0, 10.0, 10)], schemas.VARIABLE_CATALOG).write.parquet(
+        f"{study}/variable_catalog.parquet")
+    want = batch(spark, study)
+    _same(query(spark, study).select(*want.columns), want, [key])
