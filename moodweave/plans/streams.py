@@ -23,8 +23,8 @@ def stream_ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated observations built by the streaming ingest."""
     root = scratch_path(spark, "stream-ingest")
     out = join_path(root, "out")
-    ingest.ingest(spark, data_dir, read_catalog(spark, data_dir), out, join_path(root, "checkpoint"),
-                  READINGS_TABLES)
+    ingest.ingest(spark, join_path(data_dir, READINGS_TABLES), read_catalog(spark, data_dir), out, join_path(root, "checkpoint"),
+                  EVERY_FILE)
     return ingest.read_validated(spark, out)
 
 
