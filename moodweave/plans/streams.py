@@ -49,5 +49,5 @@ def stream_rolling_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-day rolling mood statistics maintained from a readings stream."""
     root = scratch_path(spark, "stream-rolling-mood")
     out = join_path(root, "out")
-    rolling.rolling_mood(spark, data_dir, out, join_path(root, "checkpoint"), READINGS_TABLES)
+    rolling.rolling_mood(spark, join_path(data_dir, READINGS_TABLES), out, join_path(root, "checkpoint"), EVERY_FILE)
     return rolling.read_rolling_mood(spark, out)
