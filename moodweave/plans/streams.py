@@ -40,8 +40,8 @@ def stream_variable_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-variable row and null counts kept by a streaming aggregation."""
     root = scratch_path(spark, "stream-variable-counts")
     out = join_path(root, "out")
-    aggregates.variable_counts(spark, data_dir, read_catalog(spark, data_dir), out,
-                               join_path(root, "checkpoint"), READINGS_TABLES)
+    aggregates.variable_counts(spark, join_path(data_dir, READINGS_TABLES), read_catalog(spark, data_dir), out,
+                               join_path(root, "checkpoint"), EVERY_FILE)
     return aggregates.read_variable_counts(spark, out)
 
 

@@ -110,6 +110,7 @@ def test_bucket_count_follows_source_rows():
     (streams.stream_daily_mood, exploration.daily_mean, "date"),
     (streams.stream_ingest_readings, load_valid, "seq"),
     (streams.stream_rolling_mood, features.rolling_mood_stats, "seq"),
+    (streams.stream_variable_counts, profiling.variable_counts, "variable"),
 ])
 def test_study_whose_readings_are_a_folder_of_files(spark, tmp_path, query, batch, key):
     study = str(tmp_path)
