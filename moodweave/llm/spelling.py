@@ -71,10 +71,14 @@ def _signatures(words: DataFrame) -> DataFrame:
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, n, near, near_n) for each two of ``words`` (word, n) that differ by one letter, both ways round."""
+    """(word, n, near, near_n) for each two of ``words`` (word, n) that differ by one letter, both ways round.
+
+    Each word has many signatures, which Spark's size estimate of ``words``
+    leaves out; the hint keeps it from broadcasting all of them.
+    """
     a, b = _signatures(words).alias("a"), _signatures(words).alias("b")
     shorter = F.struct(F.length("a.word"), "a.word") < F.struct(F.length("b.word"), "b.word")
-    met = a.join(b, (F.col("a.key") == F.col("b.key")) & ~F.col("a.longer") & shorter
+    met = a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & ~F.col("a.longer") & shorter
                  & (F.levenshtein("a.word", "b.word") == 1))
     pairs = met.select("a.word", "a.n", F.col("b.word").alias("near"), F.col("b.n").alias("near_n")).distinct()
     turned = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from moodweave.llm.queries import tokenizer_path
-from moodweave.llm.spelling import spelling_variants, words_in
+from moodweave.llm.spelling import near_words, spelling_variants, words_in
 from moodweave.llm.token_files import TokenFile, read_token_files, write_token_files
 from moodweave.llm.whitening import covariance, fit_whitening, leading_eigenvectors, moments
 from moodweave.session import scratch_path
@@ -149,3 +149,11 @@ def test_words_are_runs_of_latin_letters(spark):
     assert Counter(r.word for r in rows if r.doc_id == 0) == Counter(["Àb", "cd", "É", "x"])
     assert [len(r.word) for r in rows if r.doc_id > 0] == [200_000]
     assert spelling_variants(words_in(docs.limit(0))).collect() == []
+
+
+def test_signatures_of_words_are_not_broadcast(spark, tmp_path, capsys):
+    spark.createDataFrame([("morning", 50), ("mornin", 5), ("evening", 40)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {(r.word, r.near) for r in near.collect()} == {("morning", "mornin"), ("mornin", "morning")}
