@@ -24,6 +24,11 @@ def _valid(spark: SparkSession, data_dir: str, which: str | None = None) -> Data
     return valid if which is None else of_declared(valid, read_catalog(spark, data_dir).where(which))
 
 
+def _stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings, written once for operators that read them several times."""
+    return read_stage(spark, write_stage(_valid(spark, data_dir), scratch_path(spark, "valid")))
+
+
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subjects numbered 1..N in order of first appearance."""
     return clean.encode_ids(load_valid(spark, data_dir))
@@ -91,8 +96,7 @@ FROM valid
 
 def knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null values filled with the mean of their ten nearest readings."""
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    return clean.knn_impute(valid, clean.KNN_K)
+    return clean.knn_impute(_stored_valid(spark, data_dir), clean.KNN_K)
 
 
 _NEIGHBOUR_SQL = """
@@ -115,8 +119,7 @@ FROM valid v LEFT JOIN fill f ON f.target_seq = v.seq
 
 def impute_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation error for k = 1..20 on hidden known values."""
-    valid = load_valid(spark, data_dir).select(*clean.OBSERVATION_COLUMNS)
-    return clean.impute_k_errors(valid, tuple(range(1, 21)), 20)
+    return clean.impute_k_errors(_valid(spark, data_dir), tuple(range(1, 21)), 20)
 
 
 IMPUTE_K_SELECTION_SQL = f"""
@@ -200,7 +203,7 @@ SELECT seq, id, variable, time, value FROM valid WHERE value IS NULL
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings with gaps filled by the ten nearest readings, written once and read again."""
-    filled = clean.knn_impute(_valid(spark, data_dir), clean.KNN_K)
+    filled = clean.knn_impute(_stored_valid(spark, data_dir), clean.KNN_K)
     return read_stage(spark, write_stage(filled, scratch_path(spark, "imputed")))
 
 
