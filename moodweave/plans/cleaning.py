@@ -119,7 +119,7 @@ FROM valid v LEFT JOIN fill f ON f.target_seq = v.seq
 
 def impute_k_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation error for k = 1..20 on hidden known values."""
-    return clean.impute_k_errors(_valid(spark, data_dir), tuple(range(1, 21)), 20)
+    return clean.impute_k_errors(_stored_valid(spark, data_dir), tuple(range(1, 21)), 20)
 
 
 IMPUTE_K_SELECTION_SQL = f"""
