@@ -102,3 +102,10 @@ def test_outliers_by_kind_of_variable(spark):
     assert len(got) == 81 and got[200] is None
     assert got[30] in (5.0, 5.5, 6.0) and got[130] == 28.5
     assert all(got[r[0]] == r[4] for r in rated + measured if r[0] not in (30, 130))
+
+
+def test_outlier_rules_do_not_gather_a_variable_in_one_task(spark, capsys):
+    rows = [(i, "a", datetime(2014, 3, 1, 8, i % 60), "screen", float(i)) for i in range(30)]
+    handle_outliers(spark.createDataFrame(rows, READINGS)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [variable" in plan and "SortMergeJoin [variable" not in plan
