@@ -24,9 +24,9 @@ def _valid(spark: SparkSession, data_dir: str, which: str | None = None) -> Data
     return valid if which is None else of_declared(valid, read_catalog(spark, data_dir).where(which))
 
 
-def _stored_valid(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_valid(spark: SparkSession, data_dir: str, which: str | None = None) -> DataFrame:
     """Valid readings, written once for operators that read them several times."""
-    return read_stage(spark, write_stage(_valid(spark, data_dir), scratch_path(spark, "valid")))
+    return read_stage(spark, write_stage(_valid(spark, data_dir, which), scratch_path(spark, "valid")))
 
 
 def encode_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ LEFT JOIN (est e JOIN valid v ON v.seq = e.target_seq) ON v.variable = a.variabl
 
 def repair_discrete_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartile-fence repair of rated and event variables."""
-    return clean.repair_discrete_outliers(_valid(spark, data_dir, "levels is not null"))
+    return clean.repair_discrete_outliers(_stored_valid(spark, data_dir, "levels is not null"))
 
 
 REPAIR_DISCRETE_OUTLIERS_SQL = f"""
@@ -159,7 +159,7 @@ FROM x LEFT JOIN f USING (id, variable)
 
 def rolling_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing median, quartiles and IQR of measured variables."""
-    out = rolling_quantile_op(_valid(spark, data_dir, "levels is null"))
+    out = rolling_quantile_op(_stored_valid(spark, data_dir, "levels is null"))
     return out.select("seq", "id", "variable", "time", "window", "frame_rows", "rolling_median",
                       "rolling_q1", "rolling_q3", "rolling_iqr")
 
@@ -186,7 +186,7 @@ SELECT seq, id, variable, time, "window", frame_rows, rolling_median, rolling_q1
 
 def repair_rolling_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling-median repair of measured variables."""
-    return clean.repair_rolling_outliers(_valid(spark, data_dir, "levels is null"))
+    return clean.repair_rolling_outliers(_stored_valid(spark, data_dir, "levels is null"))
 
 
 REPAIR_ROLLING_OUTLIERS_SQL = f"""

@@ -6,7 +6,8 @@ import random
 import numpy as np
 import pytest
 
-from moodweave.operators.rolling_quantiles import rolling_quantiles
+from moodweave.operators.neighbours import spread
+from moodweave.operators.rolling_quantiles import ranked_values, rolling_quantiles
 
 
 @pytest.mark.parametrize("block,min_frame,divisor", [(1000, 5, 10), (7, 5, 10), (7, 5, 2), (5, 1, 1), (4, 20, 3), (10, 1, 400), (3, 9, 10)])
@@ -25,3 +26,21 @@ def test_equal_numpy_on_each_frame(spark, block, min_frame, divisor):
             r, part = found[1000 * k + i], values[max(0, i + 1 - frame):i + 1]
             assert (r.window, r.frame_rows) == (frame, len(part))
             assert np.allclose([r.rolling_q1, r.rolling_median, r.rolling_q3], np.percentile(part, [25, 50, 75]), rtol=1e-12, atol=1e-12), (k, i)
+
+
+def test_small_rows_are_dealt_to_all_partitions(spark):
+    df = spark.range(1000)
+    assert spread(df, ["id"]).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_ranked_values_equal_sorting_each_frame():
+    rng = np.random.default_rng(5)
+    values, fixed = rng.integers(0, 30, 300).astype(float), rng.integers(0, 30, 70).astype(float)
+    end = np.arange(1, 301)
+    first = np.maximum(0, end - 41)
+    for more in (fixed, np.empty(0)):
+        last = end - first + len(more) - 1
+        ranks = np.stack([last * 0, last // 2, last])
+        found = ranked_values(values, first, end, ranks, more)
+        want = [[np.sort(np.r_[values[a:b], more])[k] for a, b, k in zip(first, end, row, strict=True)] for row in ranks]
+        assert (found == np.array(want)).all()
