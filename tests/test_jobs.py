@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from moodweave.plans import cli, jobs, profiling
+from moodweave.plans import cli, exploration, jobs, profiling
 from moodweave.sources.readings import load_valid
 from moodweave.sources.stages import read_stage
 
@@ -57,3 +57,14 @@ def test_archive_classification(spark, mid_dir):
     acc = {r["model"]: r["f1"] for r in rep.where(F.col("label") == "accuracy").collect()}
     assert set(acc) == {"random_forest", "neural_network"}
     assert all(0 <= a <= 1 for a in acc.values())
+
+
+def test_exploration_tables_come_from_one_clean_copy_of_the_readings(spark, small_dir, tmp_path):
+    index = jobs.run_exploration(spark, small_dir, str(tmp_path / "out"))
+    assert {r.chart for r in index.collect()} == set(jobs.EXPLORATION_TABLES)
+    readings = spark.read.parquet(str(tmp_path / "out" / "readings"))
+    assert readings.count() == readings.select("seq").distinct().count() > 0
+    for name, query in {"daily_mood": exploration.daily_mean, "affect_pairs": exploration.affect_pairs,
+                        "mood_box_by_subject": exploration.mood_box_by_subject}.items():
+        found, want = spark.read.parquet(str(tmp_path / "out" / name)), query(spark, small_dir)
+        assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
