@@ -67,4 +67,4 @@ def test_exploration_tables_come_from_one_clean_copy_of_the_readings(spark, smal
     for name, query in {"daily_mood": exploration.daily_mean, "affect_pairs": exploration.affect_pairs,
                         "mood_box_by_subject": exploration.mood_box_by_subject}.items():
         found, want = spark.read.parquet(str(tmp_path / "out" / name)), query(spark, small_dir)
-        assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))
