@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from moodweave.llm.common import slices, stored, values
 from moodweave.llm.components import components
 from moodweave.llm.shingles import mix, packed, shingle_set, unpacked
+from moodweave.operators.neighbours import spread
 
 #: What a list entry costs, in subsets: it is compared with others of its list.
 ENTRY_COST = 8
@@ -75,9 +76,13 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (mix(shingles) & np.uint64(CELLS - 1)).astype(np.int64)
 
 
+def _profile_counts(shingles: np.ndarray) -> np.ndarray:
+    return np.bincount(_cells(shingles) % PROFILE, minlength=PROFILE)
+
+
 def profile(shingles: np.ndarray) -> bytes | None:
     """How many shingles fall in each part of the hash range; null if a part has too many for a byte."""
-    counts = np.bincount(_cells(shingles) % PROFILE, minlength=PROFILE)
+    counts = _profile_counts(shingles)
     return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
 
 
@@ -266,31 +271,34 @@ def _compare_pairs(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> D
 
 
 def linked_within(keys: list[int], shingles: list[np.ndarray], threshold: Threshold) -> list[tuple[int, int]]:
-    """Links that connect the similar sets among these, at most one for each set."""
+    """Links that connect the similar sets among these, at most one for each set.
+
+    Only sets whose profiles allow a link are compared by their shingles.
+    """
     sizes = np.array([len(s) for s in shingles])
-    flat = np.concatenate(shingles)
-    _, flat = np.unique(flat, return_inverse=True)
-    owner = np.repeat(np.arange(len(keys)), sizes)
-    starts = np.r_[0, np.cumsum(sizes)]
-    left = np.ones(len(keys), bool)
-    links = []
+    _, flat = np.unique(np.concatenate(shingles), return_inverse=True)
+    numbers = np.split(flat, np.cumsum(sizes)[:-1])
     mark = np.zeros(flat.max() + 1, bool)
-    for root in range(len(keys)):
-        if not left[root]:
-            continue
-        left[root] = False
-        group = [root]
-        while group and left.any():
+    profiles = np.array([_profile_counts(s) for s in shingles], np.int32)
+    left, near = np.arange(len(keys)), profiles  # the sets without a link, and their profiles
+    links = []
+    while len(left):
+        group, left, near = [left[0]], left[1:], near[1:]
+        while group and len(left):
             i = group.pop()
-            own = flat[starts[i]:starts[i + 1]]
-            mark[own] = True
-            alive = left[owner]
-            shared = np.bincount(owner[alive][mark[flat[alive]]], minlength=len(keys))
-            mark[own] = False
-            found = np.flatnonzero(left & threshold.similar(shared, sizes, sizes[i]))
-            left[found] = False
-            group.extend(found.tolist())
-            links.extend((keys[i], keys[j]) for j in found.tolist())
+            most = np.minimum(near, profiles[i]).sum(axis=1, dtype=np.int64)
+            at = np.flatnonzero(threshold.similar(most, sizes[left], sizes[i]))
+            if not len(at):
+                continue
+            likely = left[at]
+            mark[numbers[i]] = True
+            starts = np.cumsum(sizes[likely]) - sizes[likely]
+            shared = np.add.reduceat(mark[np.concatenate([numbers[j] for j in likely])], starts, dtype=np.int64)
+            mark[numbers[i]] = False
+            similar = threshold.similar(shared, sizes[likely], sizes[i])
+            group.extend(likely[similar])
+            links.extend((keys[i], keys[j]) for j in likely[similar])
+            left, near = np.delete(left, at[similar]), np.delete(near, at[similar], axis=0)
     return links
 
 
@@ -312,7 +320,7 @@ def _compare_crowds(stars: DataFrame, sets: DataFrame, threshold: Threshold) ->
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     data = _only(sets, crowds.select(F.col("node").alias("set")))
-    return placed.join(data, "set").groupBy("component", "i", "j").applyInArrow(linked, "a long, b long")
+    return spread(placed.join(data, "set"), ["component", "i", "j"]).groupBy("component", "i", "j").applyInArrow(linked, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import random
 import re
+import time
 
+import numpy as np
 import pytest
 
 from moodweave.llm import languages
 from moodweave.llm.decontamination import contamination
 from moodweave.llm.pseudonyms import Pseudonymiser, check_digit, pseudonymise
-from moodweave.llm.similar_texts import drop_similar, similar_texts
+from moodweave.llm.similar_texts import Threshold, drop_similar, linked_within, similar_texts
 from moodweave.llm.token_counts import PieceCounter, symbols, token_counts
 from moodweave.llm.toxicity import toxicity, with_labels
 
@@ -49,6 +51,17 @@ def test_similar_texts_equal_brute_force(spark, width, percent):
     assert [found[i] for i in range(len(texts))] == groups_by_brute_force(texts, width, percent)
 
 
+def test_a_crowd_of_different_texts_is_compared_quickly():
+    rng = np.random.default_rng(1)
+    common = rng.integers(0, 1 << 48, 440, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([common, rng.integers(0, 1 << 48, 60, dtype=np.uint64)])) for _ in range(2_000)]
+    sets += [s[:-3] for s in sets[:20]]
+    began = time.process_time()
+    links = linked_within(list(range(len(sets))), sets, Threshold(90))
+    assert time.process_time() - began < 8
+    assert sorted(tuple(sorted(link)) for link in links) == [(i, 2_000 + i) for i in range(20)]
+
+
 def test_drop_similar_keeps_one_row_of_a_group_and_all_columns(spark):
     text = " ".join(f"w{i}" for i in range(40))
     rows = [(1, text, "a"), (1, text, "a"), (2, text + " more", "b"), (None, text, "c"), (3, None, "d"), (4, "", "e"), (5, "other words", "f")]
