@@ -38,3 +38,17 @@ def test_split_sizes_are_exact_with_repeated_rows(spark, n):
     assert sorted(train) == [i // 2 for i in range(n)][:4 * n // 5]
     assert random_split(df).where("split = 'test'").count() == -(-n // 5)
     assert random_split(df).count() == n
+
+
+def test_positions_leave_rows_in_ranges_of_equal_size(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        found = running_totals(spark.range(4_000 * parts), ["id"]).groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n"), F.min(F.col("before") == F.col("id")).alias("right")).collect()
+        assert all(r["right"] for r in found)
+        assert max(r["n"] for r in found) < 6_000
+    finally:
+        spark.conf.set(setting, before)
