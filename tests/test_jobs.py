@@ -36,6 +36,16 @@ def test_profiling_job_writes_reports(spark, small_dir):
         assert os.path.isdir(os.path.join(out, sub))
 
 
+def test_profiling_counts_values_once(spark, odd_dir, tmp_path):
+    jobs.run_profiling(spark, odd_dir, str(tmp_path))
+    valid = load_valid(spark, odd_dir)
+    values = read_stage(spark, str(tmp_path / "values"))
+    assert values.agg(F.sum("cnt")).first()[0] == valid.where("value IS NOT NULL").count()
+    saved = read_stage(spark, str(tmp_path / "histograms")).groupBy("variable").agg(F.sum("count").alias("n"))
+    levels = valid.groupBy("variable").agg(F.count("value").alias("n"), F.count_distinct("value").alias("d")).where("d > 10")
+    assert sorted(map(tuple, saved.collect())) == sorted((r["variable"], r["n"]) for r in levels.collect())
+
+
 def test_cleaning_then_classification(spark, mid_dir):
     out = tempfile.mkdtemp(prefix="job-clean-")
     final = jobs.run_cleaning(spark, mid_dir, out)
